@@ -201,11 +201,12 @@ def knn_direction(
     """
     cols = [key, order, *features]
     schema = f"{key} string, {order} date, p_up double"
-    return (
-        test.select(*cols)
-        .groupBy(key)
-        .cogroup(train.select(*cols, "label").groupBy(key))
-        .applyInPandas(_knn_scores(features, k, key, order), schema)
+    # Fresh aliases give each side its own attributes: both sides usually come
+    # from one holdout table, and a co-group of a table with itself is ambiguous.
+    left = test.select(*[F.col(c).alias(c) for c in cols])
+    right = train.select(*[F.col(c).alias(c) for c in (*cols, "label")])
+    return left.groupBy(key).cogroup(right.groupBy(key)).applyInPandas(
+        _knn_scores(features, k, key, order), schema
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trendcast.operators.quotes import merge_clean_lines
+from trendcast.sources.snapshots import Snapshots
 
 CLEAN_PRICE_SCHEMA = "symbol string, date date, close double, volume double, line_id bigint"
 MERGED_PRICE_SCHEMA = (
@@ -32,61 +33,30 @@ def scan_prices(spark: SparkSession, path: str, schema: str = CLEAN_PRICE_SCHEMA
 class PriceTable:
     """A price table keyed by ``(symbol, date)`` that cleaned lines are upserted into.
 
-    Each merge writes a complete new snapshot under ``<path>/v=<n>`` and is
-    committed when Spark's job commit writes the snapshot's ``_SUCCESS`` marker;
-    readers take the newest committed snapshot, so a merge that dies half-way
-    leaves the previous table in place.  The merge itself is the max-struct
-    reduction of ``merge_clean_lines``: order-independent and idempotent, so
-    re-applying a batch after a restart changes nothing.
+    Each merge writes a complete new snapshot (see ``Snapshots``).  The merge is
+    the max-struct reduction of ``merge_clean_lines``: order-independent and
+    idempotent, so re-applying lines after a restart changes nothing and a file
+    that lands late never overrides a newer export.
     """
 
+    COLUMNS = ("symbol", "date", "close", "volume", "exported_at", "landed_at", "line_id")
+
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        return root, root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def versions(self) -> list[int]:
-        """Committed snapshot numbers, oldest first."""
-        root, fs = self._fs()
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("v="):
-                marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                if fs.exists(marker):
-                    found.append(int(name[2:]))
-        return sorted(found)
-
-    def snapshot_path(self, version: int) -> str:
-        return f"{self.path}/v={version:012d}"
-
-    def read(self, version: int | None = None) -> DataFrame | None:
-        """The newest committed snapshot (or ``version``); None when nothing is committed."""
-        versions = self.versions()
-        if not versions:
-            return None
-        v = versions[-1] if version is None else version
-        return self.spark.read.schema(MERGED_PRICE_SCHEMA).parquet(self.snapshot_path(v))
+        self.snapshots = Snapshots(spark, path, MERGED_PRICE_SCHEMA)
+
+    def read(self) -> DataFrame | None:
+        """The current table, or None before the first merge."""
+        return self.snapshots.read()
 
     def upsert(self, clean: DataFrame, version: int | None = None) -> DataFrame:
         """Merge cleaned lines (with ``exported_at``, ``landed_at``, ``line_id``) and commit.
 
         ``version`` numbers the snapshot; a streaming batch passes its batch id so
-        a replayed batch overwrites its own snapshot instead of adding another.
+        a replayed batch rebuilds the same snapshot from the same base.
         """
-        current_versions = self.versions()
-        base_versions = [v for v in current_versions if version is None or v < version]
-        columns = ["symbol", "date", "close", "volume", "exported_at", "landed_at", "line_id"]
-        incoming = clean.select(*columns)
-        if base_versions:
-            incoming = self.read(base_versions[-1]).select(*columns).unionByName(incoming)
-        target = version if version is not None else (current_versions[-1] + 1 if current_versions else 0)
-        merged = merge_clean_lines(incoming)
-        merged.write.mode("overwrite").parquet(self.snapshot_path(target))
-        return self.spark.read.schema(MERGED_PRICE_SCHEMA).parquet(self.snapshot_path(target))
+        target = self.snapshots.next_version() if version is None else version
+        incoming = clean.select(*self.COLUMNS)
+        base = self.snapshots.read_before(target)
+        if base is not None:
+            incoming = base.select(*self.COLUMNS).unionByName(incoming)
+        return self.snapshots.write(merge_clean_lines(incoming), target)
