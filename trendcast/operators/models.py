@@ -226,7 +226,7 @@ class KernelSvm:
     intercept: float
 
     def embed(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(VECTOR, array_to_vector(F.array(*fourier_features(self.features, self.weights, self.offsets))))
+        return df.withColumn(VECTOR, array_to_vector(fourier_features(self.features, self.weights, self.offsets)))
 
     def score(self, df: DataFrame, threshold: float | None = None) -> DataFrame:
         margin = vector_to_array(F.col("rawPrediction"))[1]
@@ -236,17 +236,32 @@ class KernelSvm:
         return scored.select(*df.columns, p_up.alias("p_up"), pred.alias("prediction"))
 
 
-def fourier_features(features: Sequence[str], weights: np.ndarray, offsets: np.ndarray) -> list[Column]:
-    """``sqrt(2 / D) * cos(W x + b)`` as native expressions, one per component."""
+def fourier_features(features: Sequence[str], weights: np.ndarray, offsets: np.ndarray) -> Column:
+    """``sqrt(2 / D) * cos(W x + b)`` as one native array expression.
+
+    The ``D`` projection rows are an array literal and a single ``transform``
+    maps them over the row's features, which keeps the generated code small
+    whatever ``D`` is.
+    """
     d = weights.shape[1]
     scale = math.sqrt(2.0 / d)
-    cols = []
-    for i in range(d):
-        dot = F.lit(float(offsets[i]))
-        for j, f in enumerate(features):
-            dot = dot + F.lit(float(weights[j, i])) * F.col(f)
-        cols.append(F.lit(scale) * F.cos(dot))
-    return cols
+    projections = F.array(
+        *[
+            F.struct(
+                F.array(*[F.lit(float(weights[j, i])) for j in range(len(features))]).alias("w"),
+                F.lit(float(offsets[i])).alias("b"),
+            )
+            for i in range(d)
+        ]
+    )
+    x = F.array(*[F.col(f).cast("double") for f in features])
+
+    def component(p: Column) -> Column:
+        terms = F.zip_with(p["w"], x, lambda w, v: w * v)
+        dot = F.aggregate(terms, p["b"], lambda acc, t: acc + t)
+        return F.lit(scale) * F.cos(dot)
+
+    return F.transform(projections, component)
 
 
 def _scale_gamma(train: DataFrame, features: Sequence[str]) -> float:
@@ -268,10 +283,10 @@ def fit_kernel_svm(
     features: Sequence[str],
     c: float = 1.0,
     components: int = 256,
-    folds: int = 5,
+    folds: int = 3,
     label: str = "label",
     seed: int = SEED,
-    max_iter: int = 100,
+    max_iter: int = 50,
 ) -> KernelSvm:
     """Fit the approximate kernel SVM and its probability calibration.
 
@@ -286,12 +301,12 @@ def fit_kernel_svm(
     rng = np.random.default_rng(seed)
     weights = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(len(features), components))
     offsets = rng.uniform(0.0, 2.0 * math.pi, size=components)
-    embedded_cols = fourier_features(features, weights, offsets)
+    embedded = fourier_features(features, weights, offsets)
     fold = F.pmod(F.xxhash64(*[F.col(c_) for c_ in ("symbol", "date")]), F.lit(folds))
     data = train.select(
         F.col(label).cast("double").alias("_y"),
         fold.alias("_fold"),
-        array_to_vector(F.array(*embedded_cols)).alias(VECTOR),
+        array_to_vector(embedded).alias(VECTOR),
     ).persist()
 
     def svm(rows: int) -> LinearSVC:
