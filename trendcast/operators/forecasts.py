@@ -56,8 +56,11 @@ def labelled_forecasts(
 
     Scores whose ``(symbol, date)`` is not a series row with a next row are absent.
     """
-    latest = latest_forecasts(forecasts)
-    labels = series_labels(prices)
+    return attach_labels(latest_forecasts(forecasts), series_labels(prices), threshold)
+
+
+def attach_labels(latest: DataFrame, labels: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Join latest scores to series labels and call the direction at ``threshold``."""
     joined = latest.join(labels, ["symbol", "date"], "inner")
     pred = predict_at("p_up", threshold)
     return joined.select(
