@@ -291,3 +291,31 @@ WHERE t.split = 'test'
 
 
 KNN_DIRECTION_SQL = _knn_sql()
+
+
+def approx_knn_direction(spark: SparkSession, table_dir: str, k: int = 5, threshold: float = 0.44) -> DataFrame:
+    """Pooled nearest-neighbour scores over all symbols with an approximate, sort-based search.
+
+    Same rows as ``knn_direction`` (2020 start of the search holdout), but the
+    neighbours may come from any symbol.
+    """
+    from trendcast.operators import neighbours
+
+    rows = search_holdout_rows(load_series(spark, table_dir), starts=(KNN_START,))
+    z = [f"z_{f}" for f in FLAGSHIP_FEATURES]
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    train = rows.where(F.col("split") == "train")
+    test = rows.where(F.col("split") == "test")
+    scores = neighbours.approx_knn_direction(train, test, z, k)
+    out = (
+        test.select("symbol", "date", "label")
+        .join(scores, ["symbol", "date"], "left")
+        .select(
+            "symbol",
+            "date",
+            "label",
+            "p_up",
+            F.when(F.col("p_up") >= F.lit(threshold), 1).when(F.col("p_up") < F.lit(threshold), 0).alias("prediction"),
+        )
+    )
+    return out.checkpoint(eager=True)
