@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 
 # White space as Python's str.strip() sees it: ASCII blanks and controls 0x1c-0x1f
 # plus the Unicode space separators.  A byte-order mark (U+FEFF) is not white space.
-_BLANK = r"[\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+BLANKS = (
+    " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A plain decimal number: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent.  Anything else (``n/d``, ``--``, ``nan``,
@@ -33,8 +37,11 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_blanks(c: Column | str) -> Column:
-    """Remove leading and trailing white space (``\\r``, tabs, Unicode spaces)."""
-    return F.regexp_replace(_col(c), rf"^{_BLANK}+|{_BLANK}+$", "")
+    """Remove leading and trailing white space (``\\r``, tabs, Unicode spaces).
+
+    A character-set trim, not a regular expression: it only looks at the ends.
+    """
+    return F.trim(_col(c), F.lit(BLANKS))
 
 
 def _number_or(text: Column, on_error: float | None) -> Column:
@@ -75,11 +82,7 @@ def parse_volume(c: Column | str, on_error: float | None = 0.0) -> Column:
 def parse_day_month_year(c: Column | str) -> Column:
     """A ``d.M.yyyy`` date, NULL unless it is a real calendar date."""
     text = _col(c)
-    day = F.lpad(F.regexp_extract(text, DATE_PATTERN, 1), 2, "0")
-    month = F.lpad(F.regexp_extract(text, DATE_PATTERN, 2), 2, "0")
-    year = F.regexp_extract(text, DATE_PATTERN, 3)
-    iso = F.concat_ws("-", year, month, day)
-    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(iso, "yyyy-MM-dd"))
+    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, "d.M.yyyy"))
 
 
 def volume_suffix(c: Column | str) -> Column:
