@@ -80,3 +80,10 @@ QUOTE_CASES = [
 def test_quote_jobs_match_duckdb(spark, folder, job, sql, key):
     table_dir = os.path.join(data_root(), folder)
     assert_same(job(spark, table_dir), table_dir, sql, key)
+
+
+def test_knn_direction_matches_duckdb(spark):
+    from trendcast.plans import forecasting
+
+    table_dir = os.path.join(data_root(), "sf0.01")
+    assert_same(forecasting.knn_direction(spark, table_dir), table_dir, forecasting.KNN_DIRECTION_SQL, ["symbol", "date"])
