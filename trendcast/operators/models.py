@@ -110,6 +110,10 @@ def fit_random_forest(
         impurity="gini",
         maxBins=max_bins,
         maxMemoryInMB=1024,
+        # Deep trees: keep each row's node id on the executors instead of
+        # shipping the growing trees to every task at every level.
+        cacheNodeIds=depth is None or depth > 10,
+        checkpointInterval=10,
         seed=seed,
     )
     return rf.fit(assemble(train, features))
