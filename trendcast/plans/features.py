@@ -199,13 +199,19 @@ def search_holdout_rows(
     rows.  The window keys include the symbol, so the existing partitioning by
     symbol is reused and no new shuffle of the rows is needed.
     """
+    return scaling.standardize_all(search_split_rows(series_df, starts, n_test), features, by=["start_date"])
+
+
+def search_split_rows(
+    series_df: DataFrame, starts: Sequence[dt.date] = SEARCH_STARTS, n_test: int = TEST_ROWS
+) -> DataFrame:
+    """Complete rows repeated for each start they fall after, split per start and symbol."""
     rows = labelled_rows(series_df, FLAGSHIP_COLUMNS)
     start_list = F.array(*[F.lit(s) for s in starts])
     expanded = rows.withColumn(
         "start_date", F.explode(F.filter(start_list, lambda s: s <= F.col("date")))
     )
-    split = holdout.holdout_split(expanded, n_test, key=["start_date", "symbol"])
-    return scaling.standardize_all(split, features, by=["start_date"])
+    return holdout.holdout_split(expanded, n_test, key=["start_date", "symbol"])
 
 
 def search_holdouts(spark: SparkSession, table_dir: str) -> DataFrame:

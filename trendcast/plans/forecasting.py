@@ -116,10 +116,13 @@ class ExperimentResult:
         return metrics.classification_report(self.scored, by=())
 
 
-def prepare(series_df: DataFrame, exp: Experiment) -> tuple[DataFrame, tuple[str, ...]]:
-    """Complete rows from the start, the holdout split, and the scaled model features."""
-    rows = labelled_rows(series_df, exp.columns, exp.start)
-    split = holdout.holdout_split(rows, exp.n_test)
+def split_rows(series_df: DataFrame, exp: Experiment) -> DataFrame:
+    """Complete rows from the experiment's start with the holdout split."""
+    return holdout.holdout_split(labelled_rows(series_df, exp.columns, exp.start), exp.n_test)
+
+
+def scale_rows(split: DataFrame, exp: Experiment) -> tuple[DataFrame, tuple[str, ...]]:
+    """The experiment's scaling of its model features, and the names of the columns to fit on."""
     if exp.scaling == "train":
         return scaling.standardize_train(split, exp.features), tuple(f"z_{f}" for f in exp.features)
     if exp.scaling == "all":
@@ -127,6 +130,11 @@ def prepare(series_df: DataFrame, exp: Experiment) -> tuple[DataFrame, tuple[str
     return split, exp.features
 
 
+def prepare(series_df: DataFrame, exp: Experiment) -> tuple[DataFrame, tuple[str, ...]]:
+    """Complete rows from the start, the holdout split, and the scaled model features."""
+    return scale_rows(split_rows(series_df, exp), exp)
+
+
 def fit_model(train: DataFrame, features: Sequence[str], model: str, params: dict, n_train: int):
     if model == "logistic":
         return models.fit_logistic(train, features, c=params.get("c") or 1.0, n_train=n_train)
@@ -158,7 +166,10 @@ def run_experiment(series_df: DataFrame, exp: Experiment) -> ExperimentResult:
     """Fit the experiment's model on its training rows and score its test rows."""
     spark = series_df.sparkSession
     checkpoint_root(spark)
-    prepared, model_features = prepare(series_df, exp)
+    # The split rows feed both the scaling statistics and the scaled rows; caching
+    # them computes the indicator windows once.
+    split = split_rows(series_df, exp).persist(StorageLevel.MEMORY_AND_DISK)
+    prepared, model_features = scale_rows(split, exp)
     prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train = prepared.where(F.col("split") == "train")
@@ -171,6 +182,7 @@ def run_experiment(series_df: DataFrame, exp: Experiment) -> ExperimentResult:
         scored = scored.checkpoint(eager=True)
     finally:
         prepared.unpersist()
+        split.unpersist()
     return ExperimentResult(exp, scored, fitted, n_train, model_features)
 
 

@@ -23,8 +23,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trendcast.operators import metrics, models, search
-from trendcast.plans.features import FLAGSHIP_FEATURES, search_holdout_rows
+from trendcast.operators import metrics, models, scaling, search
+from trendcast.plans.features import FLAGSHIP_FEATURES, search_split_rows
 from trendcast.plans.forecasting import fit_model, score_model
 from trendcast.plans.prices import load_series
 from trendcast.sources.tables import read_table
@@ -97,12 +97,15 @@ def search_scores(spark: SparkSession, table_dir: str, workers: int = 4) -> tupl
     runs = read_table(spark, table_dir, "forecast_runs")
     cells = grid_cells(runs)
     starts = sorted({c.start for c in cells})
-    holdouts = search_holdout_rows(load_series(spark, table_dir), starts).persist(StorageLevel.MEMORY_AND_DISK)
+    split = search_split_rows(load_series(spark, table_dir), starts).persist(StorageLevel.MEMORY_AND_DISK)
+    z = list(FLAGSHIP_FEATURES)
+    holdouts = scaling.standardize_all(split, z, by=["start_date"]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
             parts = list(pool.map(lambda c: _score_cell(holdouts, c).checkpoint(eager=True), cells))
     finally:
         holdouts.unpersist()
+        split.unpersist()
     if not parts:
         empty = spark.createDataFrame([], "run_id bigint, symbol string, date date, label int, p_up double")
         return empty, runs
