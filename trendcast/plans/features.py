@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from trendcast.operators import holdout, indicators, profile, scaling, series
 from trendcast.plans.indicators import INDICATORS_CTE, indicator_sql
 from trendcast.plans.prices import FLAGSHIP_START, SERIES_CTE, load_prices, load_series
+from trendcast.workspace import checkpoint_root
 
 # Columns of the feature job: two averages and the target.
 FEATURE_TABLE_COLUMNS = ("sma_7", "sma_21", "next_close", "label")
@@ -154,9 +155,19 @@ SELECT NULL AS symbol, split, count(*) AS n FROM split GROUP BY split
 Z_COLUMNS = [f"z_{f}" for f in FLAGSHIP_FEATURES]
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it from there.
+
+    Scaling reads its input twice (statistics, then the scaled rows); reading a
+    checkpoint computes the indicator windows once instead of twice.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def standardize_train(spark: SparkSession, table_dir: str) -> DataFrame:
     """Flagship features scaled with training-row statistics pooled over symbols."""
-    scaled = scaling.standardize_train(flagship_split(spark, table_dir), FLAGSHIP_FEATURES)
+    scaled = scaling.standardize_train(_materialized(flagship_split(spark, table_dir)), FLAGSHIP_FEATURES)
     return scaled.select("symbol", "date", "split", *Z_COLUMNS)
 
 
@@ -178,7 +189,7 @@ STANDARDIZE_TRAIN_SQL = _scaling_sql("WHERE split = 'train'")
 
 def standardize_all(spark: SparkSession, table_dir: str) -> DataFrame:
     """Flagship features scaled with statistics of all rows, train and test together."""
-    scaled = scaling.standardize_all(flagship_split(spark, table_dir), FLAGSHIP_FEATURES)
+    scaled = scaling.standardize_all(_materialized(flagship_split(spark, table_dir)), FLAGSHIP_FEATURES)
     return scaled.select("symbol", "date", "split", *Z_COLUMNS)
 
 
@@ -216,9 +227,9 @@ def search_split_rows(
 
 def search_holdouts(spark: SparkSession, table_dir: str) -> DataFrame:
     """The search's holdouts for each start date: split, label and z-scored features."""
-    return search_holdout_rows(load_series(spark, table_dir)).select(
-        "start_date", "symbol", "date", "split", "label", *Z_COLUMNS
-    )
+    split = _materialized(search_split_rows(load_series(spark, table_dir)))
+    scaled = scaling.standardize_all(split, FLAGSHIP_FEATURES, by=["start_date"])
+    return scaled.select("start_date", "symbol", "date", "split", "label", *Z_COLUMNS)
 
 
 def _search_holdouts_sql() -> str:
