@@ -24,7 +24,7 @@ from trendcast.llm.words import shingles, split_words
 
 WIDTH = 5
 SIMILARITY = 0.8
-RADIUS = 11
+RADIUS = 15
 #: Items go to every task; beyond so many bytes of text, split the benchmark and run it in parts.
 MAX_BENCHMARK_BYTES = 64 << 20
 #: Window positions at a time: the counters of one chunk stay in the processor's cache.
