@@ -287,10 +287,10 @@ def fit_kernel_svm(
     features: Sequence[str],
     c: float = 1.0,
     components: int = 256,
-    folds: int = 3,
+    folds: int = 5,
     label: str = "label",
     seed: int = SEED,
-    max_iter: int = 50,
+    max_iter: int = 100,
 ) -> KernelSvm:
     """Fit the approximate kernel SVM and its probability calibration.
 

@@ -26,7 +26,7 @@ from trendcast.operators import holdout, metrics, models, scaling
 from trendcast.plans.features import FLAGSHIP_COLUMNS, FLAGSHIP_FEATURES, labelled_rows, search_holdout_rows
 from trendcast.plans.prices import FLAGSHIP_START, load_prices, load_series
 from trendcast.operators import series as series_ops
-from trendcast.workspace import checkpoint_root
+from trendcast.workspace import checkpoint_root, new_workspace
 
 log = logging.getLogger(__name__)
 
@@ -207,9 +207,17 @@ def forecast_logistic_result(spark: SparkSession, table_dir: str, report: bool =
     return result
 
 
-def forecast_logistic(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Flagship: one pooled logistic model from 2020 on, latest 30 rows per symbol called at 0.44."""
-    return forecast_logistic_result(spark, table_dir).scored
+def forecast_logistic(spark: SparkSession, table_dir: str, output: str | None = None) -> DataFrame:
+    """Flagship: one pooled logistic model from 2020 on, latest 30 rows per symbol called at 0.44.
+
+    The tables ``accuracy``, ``confusion_matrix`` and ``classification_report`` are written below
+    ``output``, or a fresh folder under the session's checkpoint root.
+    """
+    result = forecast_logistic_result(spark, table_dir, report=False)
+    folder = (output or new_workspace(spark, "forecast_logistic")).rstrip("/")
+    for name in ("accuracy", "confusion_matrix", "classification_report"):
+        getattr(result, name)().write.parquet(f"{folder}/{name}")
+    return result.scored
 
 
 def logistic_coefficients(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -330,4 +338,7 @@ def approx_knn_direction(spark: SparkSession, table_dir: str, k: int = 5, thresh
             F.when(F.col("p_up") >= F.lit(threshold), 1).when(F.col("p_up") < F.lit(threshold), 0).alias("prediction"),
         )
     )
-    return out.checkpoint(eager=True)
+    checkpoint_root(spark)
+    out = out.checkpoint(eager=True)
+    rows.unpersist()
+    return out

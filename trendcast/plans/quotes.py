@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 from trendcast.operators import quotes
-from trendcast.sources.prices import PriceTable, scan_prices, write_prices
+from trendcast.sources.prices import PriceTable, write_prices
 from trendcast.sources.tables import read_table
 from trendcast.workspace import new_workspace
 
@@ -17,17 +17,16 @@ def load_lines(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def clean_quote_exports(spark: SparkSession, table_dir: str, output: str | None = None) -> DataFrame:
-    """Clean landed lines into typed daily prices, write them as CSV and read them back.
+    """Clean landed lines into typed daily prices and write them as CSV.
 
-    The clean table is written with header ``symbol,date,close,volume`` followed
-    by the landing ``line_id`` that keys each row, to ``output`` or a fresh
-    folder under the session's checkpoint root.  The returned DataFrame is the
-    read-back file, so it is exactly what downstream jobs see.
+    The clean table is written with header ``symbol,date,close,volume`` to
+    ``output`` or a fresh folder under the session's checkpoint root.  The
+    returned rows are the written ones, each with the ``line_id`` it came from.
     """
     clean = quotes.clean_quote_lines(load_lines(spark, table_dir))
     path = output or new_workspace(spark, "clean_prices")
-    write_prices(clean.select("symbol", "date", "close", "volume", "line_id"), path)
-    return scan_prices(spark, path).select("line_id", "symbol", "date", "close", "volume")
+    write_prices(clean.select("symbol", "date", "close", "volume"), path)
+    return clean.select("line_id", "symbol", "date", "close", "volume")
 
 
 def _clean_sql(select: str, where: str = "TRUE") -> str:
@@ -124,9 +123,13 @@ def merged_prices(spark: SparkSession, table_dir: str, table_path: str | None =
     return table.upsert(clean)
 
 
-def merge_quote_exports(spark: SparkSession, table_dir: str) -> DataFrame:
-    """One price row per symbol and date, the most recent export winning."""
-    return merged_prices(spark, table_dir).select("symbol", "date", "close", "volume", "exported_at")
+def merge_quote_exports(spark: SparkSession, table_dir: str, table_path: str | None = None) -> DataFrame:
+    """One price row per symbol and date, the most recent export winning.
+
+    ``table_path`` is the price table to merge into, a new one if it is not given; merging the same
+    lines again leaves it unchanged.
+    """
+    return merged_prices(spark, table_dir, table_path).select("symbol", "date", "close", "volume", "exported_at")
 
 
 MERGE_QUOTE_EXPORTS_SQL = _clean_sql(

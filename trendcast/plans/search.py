@@ -31,7 +31,7 @@ from trendcast.sources.tables import read_table
 from trendcast.workspace import checkpoint_root
 
 # A grid row without a start date searches over all history.
-ALL_HISTORY = dt.date(1900, 1, 1)
+ALL_HISTORY = dt.date.min
 
 # Model names of the run configurations and the estimator family behind each.
 MODEL_FAMILIES = {

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trendcast.operators.quotes import merge_clean_lines
 from trendcast.sources.snapshots import Snapshots
 
-CLEAN_PRICE_SCHEMA = "symbol string, date date, close double, volume double, line_id bigint"
+CLEAN_PRICE_SCHEMA = "symbol string, date date, close double, volume double"
 MERGED_PRICE_SCHEMA = (
     "symbol string, date date, close double, volume double, exported_at timestamp, "
     "landed_at timestamp, line_id bigint"
@@ -48,15 +48,15 @@ class PriceTable:
         """The current table, or None before the first merge."""
         return self.snapshots.read()
 
-    def upsert(self, clean: DataFrame, version: int | None = None) -> DataFrame:
-        """Merge cleaned lines (with ``exported_at``, ``landed_at``, ``line_id``) and commit.
+    def upsert(self, clean: DataFrame) -> DataFrame:
+        """Merge cleaned lines (with ``exported_at``, ``landed_at``, ``line_id``) into the newest snapshot.
 
-        ``version`` numbers the snapshot; a streaming batch passes its batch id so
-        a replayed batch rebuilds the same snapshot from the same base.
+        Batch jobs and streams may take turns on one table.  A streaming batch that is
+        replayed merges the same lines once more, which changes nothing.
         """
-        target = self.snapshots.next_version() if version is None else version
+        target = self.snapshots.next_version()
         incoming = clean.select(*self.COLUMNS)
-        base = self.snapshots.read_before(target)
+        base = self.snapshots.read()
         if base is not None:
             incoming = base.select(*self.COLUMNS).unionByName(incoming)
         return self.snapshots.write(merge_clean_lines(incoming), target)

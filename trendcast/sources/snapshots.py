@@ -1,7 +1,7 @@
 """Tables kept as numbered, complete Parquet snapshots.
 
-``<path>/v=<n>`` holds snapshot ``n``.  A snapshot counts once Spark's job
-commit has written its ``_SUCCESS`` marker, so a writer that dies half-way
+``<path>/v=<n>`` holds snapshot ``n``.  A snapshot counts once the ``_COMMITTED``
+marker stands in it, which is written last, so a writer that dies half-way
 leaves the previous snapshot as the table.  Writers number snapshots
 themselves (a streaming batch uses its batch id), which makes a replayed batch
 overwrite its own snapshot instead of adding a second one.
@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+MARKER = "_COMMITTED"
+
+
 class Snapshots:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
@@ -32,7 +35,7 @@ class Snapshots:
         for status in fs.listStatus(root):
             name = status.getPath().getName()
             if status.isDirectory() and name.startswith("v="):
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), MARKER)):
                     found.append(int(name[2:]))
         return sorted(found)
 
@@ -60,4 +63,6 @@ class Snapshots:
     def write(self, df: DataFrame, version: int) -> DataFrame:
         """Write ``df`` as snapshot ``version`` (replacing an uncommitted or replayed one)."""
         df.write.mode("overwrite").parquet(self.location(version))
+        marker = self._jvm().org.apache.hadoop.fs.Path(self.location(version), MARKER)
+        marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(marker).close()
         return self.read(version)

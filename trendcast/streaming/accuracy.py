@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trendcast.operators import forecasts, metrics
 from trendcast.sources.snapshots import Snapshots
 from trendcast.sources.tables import SCHEMAS, read_table
-from trendcast.streaming.common import read_stream, run
+from trendcast.streaming.common import read_stream, run, table_path
 from trendcast.workspace import checkpoint_root, new_workspace
 
 ACCURACY_SCHEMA = "run_id bigint, n_scored bigint, n_correct bigint, accuracy double, n_unscored bigint"
@@ -60,7 +60,7 @@ def stream_forecast_accuracy(spark: SparkSession, table_dir: str) -> DataFrame:
     root = new_workspace(spark, "forecast_accuracy")
     labels = forecasts.series_labels(read_table(spark, table_dir, "price_history")).checkpoint(eager=True)
     query = start_forecast_accuracy(
-        spark, table_dir, labels, f"{root}/state", f"{root}/checkpoint", glob="forecasts.parquet"
+        spark, table_path(table_dir, "forecasts"), labels, f"{root}/state", f"{root}/checkpoint"
     )
     query.awaitTermination()
     return read_accuracy(spark, f"{root}/state")

@@ -8,6 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 from trendcast.sources.tables import SCHEMAS
 
 
+def table_path(table_dir: str, table: str) -> str:
+    """A pattern for the Parquet file or folder of part files that ``table`` is.
+
+    A file stream takes a single file only by a pattern, so the last letter is written as one.
+    """
+    return f"{table_dir.rstrip('/')}/{table}.parque[t]"
+
+
 def read_stream(
     spark: SparkSession, source_dir: str, table: str, glob: str | None = None, max_files: int | None = None
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trendcast.operators import indicators, series
 from trendcast.sources.snapshots import Snapshots
-from trendcast.streaming.common import read_stream, run
+from trendcast.streaming.common import read_stream, run, table_path
 from trendcast.workspace import new_workspace
 
 FEATURE_COLUMNS = ("ret", "sma_5", "sma_21", "volatility_5", "rsi_14", "momentum_3", "next_close", "label")
@@ -91,6 +91,6 @@ def read_features(spark: SparkSession, state_path: str) -> DataFrame | None:
 def stream_feature_updates(spark: SparkSession, table_dir: str) -> DataFrame:
     """Stream the price table and return the maintained feature table."""
     root = new_workspace(spark, "feature_updates")
-    query = start_feature_updates(spark, table_dir, f"{root}/state", f"{root}/checkpoint", glob="price_history.parquet")
+    query = start_feature_updates(spark, table_path(table_dir, "price_history"), f"{root}/state", f"{root}/checkpoint")
     query.awaitTermination()
     return read_features(spark, f"{root}/state")

@@ -15,14 +15,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trendcast.operators import quotes
 from trendcast.sources.prices import PriceTable
-from trendcast.streaming.common import read_stream, run
+from trendcast.streaming.common import read_stream, run, table_path
 from trendcast.workspace import new_workspace
 
 
 def start_quote_ingest(
     spark: SparkSession,
     source_dir: str,
-    table_path: str,
+    prices_path: str,
     quarantine_path: str,
     checkpoint: str,
     glob: str | None = None,
@@ -30,7 +30,7 @@ def start_quote_ingest(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingest stream over landed-line Parquet files in ``source_dir``."""
-    table = PriceTable(spark, table_path)
+    table = PriceTable(spark, prices_path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -38,7 +38,7 @@ def start_quote_ingest(
             quotes.rejected_quote_lines(batch).write.mode("overwrite").parquet(
                 f"{quarantine_path.rstrip('/')}/batch={batch_id}"
             )
-            table.upsert(quotes.clean_quote_lines(batch, keep=("exported_at", "landed_at")), version=batch_id)
+            table.upsert(quotes.clean_quote_lines(batch, keep=("exported_at", "landed_at")))
         finally:
             batch.unpersist()
 
@@ -50,7 +50,7 @@ def stream_quote_ingest(spark: SparkSession, table_dir: str) -> DataFrame:
     """Ingest the landed lines as a stream and return the resulting price table."""
     root = new_workspace(spark, "quote_ingest")
     query = start_quote_ingest(
-        spark, table_dir, f"{root}/prices", f"{root}/quarantine", f"{root}/checkpoint", glob="quote_lines.parquet"
+        spark, table_path(table_dir, "quote_lines"), f"{root}/prices", f"{root}/quarantine", f"{root}/checkpoint"
     )
     query.awaitTermination()
     table = PriceTable(spark, f"{root}/prices").read()
