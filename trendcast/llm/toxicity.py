@@ -23,9 +23,12 @@ from trendcast.llm.words import split_words
 
 #: Labelled rows that are learned from at most; the examples and their index go to every task.
 MAX_EXAMPLES = 20_000
-#: Terms that vectors are made of at most, and how sure (in standard errors) they must tell classes apart.
+#: Terms that vectors are made of at most, and how sure (in standard errors) they must mark toxic examples.
 MAX_TERMS = 512
 LEAST_Z = 5.0
+#: Times that a term must be more common in toxic examples.  Large groups of copies among the clean ones make all
+#: other words a little rarer there, which alone must not make a word telling.
+LEAST_LIFT = 3.0
 #: Words count by their first so many bytes, which joins inflected and compound forms.
 STEM = 6
 #: Occurrences of a stem that are told apart.
@@ -88,12 +91,14 @@ class Index:
         self.share = share
         blocks = -(-len(vectors) // BLOCK)
         self.bound = np.zeros((len(idf), blocks))
-        postings: dict[tuple[int, int], list[tuple[int, float]]] = {}
         for n, (where, weights, _, _) in enumerate(vectors):
-            for t, w in zip(where.tolist(), weights.tolist()):
-                postings.setdefault((t, n // BLOCK), []).append((n % BLOCK, w))
-                self.bound[t, n // BLOCK] = max(self.bound[t, n // BLOCK], w)
-        self.postings = {k: (np.array([n for n, _ in v]), np.array([w for _, w in v])) for k, v in postings.items()}
+            self.bound[where, n // BLOCK] = np.maximum(self.bound[where, n // BLOCK], weights)
+        # A posting holds a term's weights in all examples of a block; the first one is empty.
+        held = self.bound > 0
+        self.slot = np.where(held, np.cumsum(held).reshape(held.shape), 0).astype(np.int32)
+        self.postings = np.zeros((np.count_nonzero(held) + 1, BLOCK))
+        for n, (where, weights, _, _) in enumerate(vectors):
+            self.postings[self.slot[where, n // BLOCK], n % BLOCK] = weights
         self._calibrate(vectors)
 
     def vector(self, where: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,16 +106,17 @@ class Index:
         return where, weights / (np.sqrt((weights**2).sum()) or 1.0)
 
     def nearest(self, where: np.ndarray, weights: np.ndarray, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and cosines of the nearest examples, best first; ties go to the lower position."""
+        """Positions and cosines of the nearest examples, best first.
+
+        Of equally near ones those in the block with the higher bound count, then those at the lower position:
+        a block that can only tie is not read, so that many copies of an example cost no more than one.
+        """
         bounds = weights @ self.bound[where]
         best = np.zeros(0, int), np.zeros(0)
         for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best[0]) == NEIGHBOURS and bounds[block] < best[1][-1] - 1e-12:
+            if bounds[block] <= 0 or len(best[0]) == NEIGHBOURS and bounds[block] <= best[1][-1] + 1e-9:
                 break
-            scores = np.zeros(BLOCK)
-            for t, w in zip(where.tolist(), weights.tolist()):
-                if posting := self.postings.get((t, int(block))):
-                    scores[posting[0]] += w * posting[1]
+            scores = weights @ self.postings[self.slot[where, block]]
             own = np.flatnonzero(scores)
             at, cosines = np.r_[best[0], block * BLOCK + own], np.r_[best[1], scores[own]]
             at, cosines = at[at != without], cosines[at != without]
@@ -179,9 +185,11 @@ def learn(docs: DataFrame, labels: DataFrame) -> Index:
         .mapInArrow(_distinct_terms, "stem long, level int, toxic int")
         .groupBy("stem", "level")
         .agg(F.count("*").alias("docs"), F.sum("toxic").alias("toxic"))
-        .withColumn("z", F.try_divide(F.col("toxic") / max(1, toxic) - (F.col("docs") - F.col("toxic")) / max(1, clean), error))
-        .where(F.abs("z") >= LEAST_Z)
-        .orderBy(F.abs("z").desc(), "stem", "level")
+        .withColumn("in_toxic", F.col("toxic") / max(1, toxic))
+        .withColumn("in_clean", (F.col("docs") - F.col("toxic")) / max(1, clean))
+        .withColumn("z", F.try_divide(F.col("in_toxic") - F.col("in_clean"), error))
+        .where((F.col("z") >= LEAST_Z) & (F.col("in_toxic") >= LEAST_LIFT * F.col("in_clean")))
+        .orderBy(F.col("z").desc(), "stem", "level")
         .limit(MAX_TERMS)
     )
     terms = Terms([(r.stem, r.level) for r in telling.collect()])
