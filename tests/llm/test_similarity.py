@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.conftest import words
+from trendcast.llm import passages
 from trendcast.llm.components import connected_components
 from trendcast.llm.decontamination import find_passages
 from trendcast.llm.near_duplicates import aligned_similarity, drop_near_duplicates, near_duplicate_classes
@@ -65,6 +66,32 @@ def test_shared_passages_are_found_where_they_stand(documents):
     assert next(r for r in rows if r.doc_id == 8).other_id == 3
 
 
+def test_passages_are_found_behind_documents_with_all_their_phrases(documents):
+    rows, wanted = [], set()
+    for i in range(30):
+        base = 100_000 * i
+        passage = words(base, 60).split()
+        # Pieces that overlap by four words hold every five words of the passage, but never fifty.
+        rows.append((i, " ".join(f"{' '.join(passage[k : k + 20])} {words(base + 1000 + 100 * k, 40)}" for k in (0, 16, 32, 48))))
+        ids = (100 + 2 * i, 101 + 2 * i)
+        rows += [(n, f"{words(base + 500 * n, 50)} {' '.join(passage)} {words(base + 500 * n + 200, 50)}") for n in ids]
+        wanted.add(ids[::-1])
+    assert {(r.doc_id, r.other_id) for r in shared_passages(documents(rows)).collect()} == wanted
+
+
+def test_large_groups_of_windows_are_compared_in_full(spark, monkeypatch):
+    monkeypatch.setattr(passages, "BLOCK", 8)
+    rng, rows = np.random.default_rng(5), []
+    for i in range(60):
+        runs = rng.integers(0, 1 << 63, 120).astype(np.uint64) * np.uint64(2)
+        for k in (0, 1):
+            own = np.r_[runs[:90], runs[:30]] if k else runs
+            near = passages.surroundings(own, np.array([0]), np.array([60]), np.array([120]))
+            rows.append((7, 2 * i + k, 0, 60, 120, bytearray(near.tobytes())))
+    pairs = passages.window_pairs(spark.createDataFrame(rows, passages.WINDOWS)).collect()
+    assert {frozenset((r.doc_id, r.other_id)) for r in pairs} == {frozenset((2 * i, 2 * i + 1)) for i in range(60)}
+
+
 def test_benchmark_passages_are_found_and_others_are_not(spark, documents):
     items = {1: words(0, 40), 2: words(100, 15), 3: words(200, 57), 4: "single"}
     benchmark = spark.createDataFrame([*items.items(), (5, None), (6, "")], "item_id long, text string")
