@@ -79,6 +79,15 @@ def test_passages_are_found_behind_documents_with_all_their_phrases(documents):
     assert {(r.doc_id, r.other_id) for r in shared_passages(documents(rows)).collect()} == wanted
 
 
+def test_passages_at_the_least_similarity_are_found(documents):
+    rows = []
+    for i in range(150):
+        passage = words(10_000 * i, 50)
+        rows += [(2 * i, f"{words(10_000 * i + 1000, 30)} {passage}")]
+        rows += [(2 * i + 1, f"{words(10_000 * i + 2000, 30)} {passage.replace(f'w{10_000 * i + 25}', 'other')}")]
+    assert {r.doc_id for r in shared_passages(documents(rows)).collect()} == set(range(1, 300, 2))
+
+
 def test_large_groups_of_windows_are_compared_in_full(spark, monkeypatch):
     monkeypatch.setattr(passages, "BLOCK", 8)
     rng, rows = np.random.default_rng(5), []
