@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.conftest import words
-from trendcast.llm import passages
+from trendcast.llm import near_duplicates, passages
 from trendcast.llm.components import connected_components
 from trendcast.llm.decontamination import find_passages
 from trendcast.llm.near_duplicates import aligned_similarity, drop_near_duplicates, near_duplicate_classes
@@ -48,6 +48,18 @@ def test_near_duplicates_form_classes_and_one_of_each_stays(documents):
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 3, 20, 21, 22, 23, 25]
 
 
+@pytest.mark.parametrize("block", [1024, 16])
+def test_pairs_in_a_group_of_texts_from_one_template_are_found(documents, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    # The template alone makes all texts 0.6 similar; two by two they share most of the rest as well.
+    rows = []
+    for i in range(150):
+        own = words(1000 * i + 10_000, 35)
+        rows += [(2 * i + k, f"{words(0, 175)} {own} {words(1000 * i + 10_500 + 100 * k, 18)}") for k in (0, 1)]
+    got = {r.doc_id: r.class_id for r in near_duplicate_classes(documents(rows)).collect()}
+    assert got == {i: i // 2 * 2 for i in range(300)}
+
+
 def test_near_duplicates_of_an_empty_table(documents):
     assert drop_near_duplicates(documents([])).count() == 0
 
