@@ -127,6 +127,15 @@ def test_benchmark_passages_are_found_and_others_are_not(spark, documents):
     assert rows[12, 3].start == 2 and 0.8 <= rows[12, 3].similarity < 1
 
 
+def test_texts_shorter_than_a_benchmark_passage_are_found(spark, documents):
+    item = words(0, 50)
+    benchmark = spark.createDataFrame([(1, item), (2, words(500, 300))], "item_id long, text string")
+    docs = documents([(10, words(0, 49)), (11, f"({words(3, 47)})"), (12, words(0, 38)), (13, words(900, 49)), (14, "w0 w1")])
+    rows = {r.doc_id: r for r in find_passages(docs, benchmark).collect()}
+    assert set(rows) == {10, 11}
+    assert rows[10].similarity == pytest.approx(45 / 46) and rows[11][2:4] == (1, 1 + len(words(3, 47)))
+
+
 def test_no_benchmark_or_no_documents_give_no_passages(spark, documents):
     empty = spark.createDataFrame([], "item_id long, text string")
     assert find_passages(documents([(1, words(0, 50))]), empty).count() == 0

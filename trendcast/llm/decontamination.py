@@ -7,6 +7,9 @@ copy always has the item's fingerprint.  For every length and every position the
 16-bit blocks keeps each window that may lie within the radius: if two fingerprints differ in at most
 ``RADIUS`` bits, one of their four blocks differs in at most ``RADIUS // 4``, and every such block value
 is marked.  Windows within the radius are then compared with the item by weighted five-word shingles.
+
+A text shorter than an item has no window of its length.  It is compared as a whole with the items that
+hold its shingles.
 """
 
 from __future__ import annotations
@@ -89,6 +92,11 @@ class Index:
                 self.items[length].append((item, own, print_[0], *held))
         self.lengths = sorted(self.items)
         self.longest = max((item[1] for items in self.items.values() for item in items), default=0)
+        # All items' shingles in order, with the item that has each.
+        self.all = [item for items in self.items.values() for item in items]
+        held = np.concatenate([np.zeros(0, np.uint64), *(item[3] for item in self.all)])
+        order = np.argsort(held, kind="stable")
+        self.runs, self.owner = held[order], np.repeat(np.arange(len(self.all)), [len(item[3]) for item in self.all])[order]
         self.marked = {n: self._mark([item[2] for item in self.items[n]]) for n in self.lengths}
 
     @staticmethod
@@ -116,12 +124,38 @@ class Index:
                     inside = held[np.searchsorted(held[:-1], windows)] == windows
                     close = close[inside.mean(axis=1) >= 2 * SIMILARITY / (1 + SIMILARITY) - 1e-9]
                 for at in close:
-                    found, times = np.unique(shingles(words[at : at + own], WIDTH), return_counts=True)
-                    _, a, b = np.intersect1d(found, held, True, True)
-                    both = np.minimum(times[a], counts[b]).sum()
-                    similarity = both / (times.sum() + counts.sum() - both)
+                    similarity = _similarity(shingles(words[at : at + own], WIDTH), held, counts)
+                    if similarity >= SIMILARITY:
+                        yield item, int(at), own, similarity
+
+    def short_texts(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """(text, item, similarity) of whole texts that resemble a longer item; text d is ``words[first[d] : first[d + 1]]``."""
+        if len(words) < WIDTH or not len(self.runs):
+            return
+        runs = shingles(words, WIDTH)
+        known = np.r_[0, np.cumsum(self.runs[np.searchsorted(self.runs[:-1], runs)] == runs)]
+        lengths = np.diff(first)
+        texts = np.flatnonzero((lengths >= WIDTH) & (lengths < self.longest))
+        low, high = first[texts], first[texts + 1] - WIDTH + 1
+        # So many of the text's shingles must be an item's to reach the similarity.
+        for d in texts[known[high] - known[low] >= SIMILARITY * (high - low)]:
+            own = runs[first[d] : first[d + 1] - WIDTH + 1]
+            spans = zip(*(np.searchsorted(self.runs, np.unique(own), side) for side in ("left", "right")))
+            shared = np.bincount(np.concatenate([self.owner[a:b] for a, b in spans]), minlength=len(self.all))
+            for n in np.flatnonzero(shared):
+                item, length, _, held, counts = self.all[n]
+                if length > lengths[d] and len(own) >= SIMILARITY * counts.sum():
+                    similarity = _similarity(own, held, counts)
                     if similarity >= SIMILARITY:
-                        yield item, int(at), own, float(similarity)
+                        yield int(d), item, similarity
+
+
+def _similarity(runs: np.ndarray, held: np.ndarray, counts: np.ndarray) -> float:
+    """Weighted similarity of ``runs`` and an item's different shingles with their counts."""
+    found, times = np.unique(runs, return_counts=True)
+    _, a, b = np.intersect1d(found, held, True, True)
+    both = np.minimum(times[a], counts[b]).sum()
+    return float(both / (times.sum() + counts.sum() - both))
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -152,7 +186,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def _search(batch: pa.RecordBatch, index: Index) -> list[tuple]:
-    """Search all texts of a batch as one run of words; windows over the end of a text are left out."""
+    """Search all texts of a batch as one run of words; windows over the end of a text are left out.
+
+    Texts that are shorter than an item are compared with it as a whole.
+    """
     words, found = split_words(batch.column(1)), {}
     for low in range(0, len(words.hashes), CHUNK):
         for item, at, own, similarity in index.matches(words.hashes[low : low + CHUNK + index.longest - 1]):
@@ -160,6 +197,9 @@ def _search(batch: pa.RecordBatch, index: Index) -> list[tuple]:
             doc = int(np.searchsorted(words.first, at, "right")) - 1
             if at + own <= words.first[doc + 1] and similarity > found.get((doc, item), (0,))[0]:
                 found[doc, item] = similarity, words.starts[at], words.ends[at + own - 1]
+    for doc, item, similarity in index.short_texts(words.hashes, words.first):
+        if similarity > found.get((doc, item), (0,))[0]:
+            found[doc, item] = similarity, words.starts[words.first[doc]], words.ends[words.first[doc + 1] - 1]
     rows = []
     for (doc, item), (similarity, start, end) in found.items():
         text = batch.column(1)[doc].as_py().lower().encode()
