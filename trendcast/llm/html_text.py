@@ -2,7 +2,8 @@
 
 Every page scores its containers by the running text they hold and names them by a generalised path of
 tags and classes.  The pages of a host vote; each page is then read again under the path that won,
-or under its own best container where it has no such path.  Menus, adverts, comments and other parts
+or under its own best container where it has no such path.  All containers of the path are read, each widened
+to the article around it, or as far as only headings and running text are added.  Menus, adverts, comments and other parts
 that surround an article are left out wherever they stand.
 """
 
@@ -46,6 +47,9 @@ AROUND_WORDS = set(
     " respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 BEST = {"article": 3.0, "main": 2.0}
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+#: Elements that hold running text; what stands elsewhere may be a menu or a notice.
+RUNNING = HEADINGS | set("p li dt dd blockquote pre figcaption".split())
 
 
 class Element:
@@ -136,6 +140,39 @@ def score_containers(elements: list[Element]) -> dict[str, Element]:
     return best
 
 
+def _adds_article_text(outer: Element, inner: Element) -> bool:
+    """Whether ``outer`` holds only headings and running text besides ``inner``; the page itself may add headings only."""
+    wanted = RUNNING if outer.parent else HEADINGS
+    open_ = [(outer, False)]
+    while open_:
+        element, running = open_.pop()
+        for item in element.texts:
+            if isinstance(item, str):
+                if not running and item.strip():
+                    return False
+            elif item is not inner and not _left_out(item):
+                listed = item.tag == "a" and element.tag == "li"  # a menu's entry
+                open_.append((item, item.tag in wanted or running and item.tag in INLINE and not listed))
+    return True
+
+
+def widened(container: Element) -> Element:
+    """The outermost article around ``container``, or else the outermost container that adds only article text."""
+    articles = [e for e in (container, *container.ancestors()) if e.tag == "article"]
+    if articles:
+        return articles[-1]
+    while container.parent and _adds_article_text(outer := container.parent.box, container):
+        container = outer
+    return container
+
+
+def read_path(elements: list[Element], path: str) -> tuple[str, str]:
+    """Text of all containers with ``path``, in page order, and the path of the first one as widened."""
+    found = dict.fromkeys(widened(e) for e in elements if e.score and e.path == path and e.box is e)
+    outermost = [e for e in found if found.keys().isdisjoint(e.ancestors())]
+    return " ".join(filter(None, map(text_of, outermost))), outermost[0].path
+
+
 def text_of(container: Element) -> str:
     """The text in ``container`` less the parts around it, with single spaces."""
     parts: list[str] = []
@@ -174,12 +211,14 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, paths = [], []
         for html, path in zip(batch.column(2), batch.column(3).to_pylist()):
-            best = score_containers(parse(html.as_py() or ""))
+            elements = parse(html.as_py() or "")
+            best = score_containers(elements)
             own = max(best, key=lambda p: best[p].score, default=None)
             if own and (path not in best or best[path].score < LEAST_SHARE * best[own].score):
                 path = own
-            texts.append(text_of(best[path]) if own else "")
-            paths.append(path if own else None)
+            text, path = read_path(elements, path) if own else ("", None)
+            texts.append(text)
+            paths.append(path)
         arrays = [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(paths, pa.string())]
         yield pa.RecordBatch.from_arrays(arrays, ["page_id", "url", "text", "path"])
 
@@ -187,7 +226,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def main_texts(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars, path) for every row of ``pages`` (page_id, url, html).
 
-    ``path`` is the container that the text was read from.  A null or empty page, or one without text of
+    ``path`` is the container that the text was read from, the first one if there are several.  A null or empty page, or one without text of
     its own, has an empty text and a null path.  Pages with a null url vote together.  Other columns are
     ignored; repeated rows are read each.
     """
