@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.conftest import words
-from trendcast.llm import near_duplicates, passages
+from trendcast.llm import near_duplicates, passages, vectors
 from trendcast.llm.components import connected_components
 from trendcast.llm.decontamination import find_passages
 from trendcast.llm.near_duplicates import aligned_similarity, drop_near_duplicates, near_duplicate_classes
@@ -159,6 +159,23 @@ def test_vector_links_match_brute_force(spark):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in (501, 502, 503, 504))
 
 
+def test_no_task_holds_all_vectors_of_a_label(spark, monkeypatch):
+    search = vectors._search_shard
+
+    def bounded(table):
+        assert table.num_rows < 400
+        return search(table)
+
+    monkeypatch.setattr(vectors, "_search_shard", bounded)
+    rng = np.random.default_rng(4)
+    unit = rng.normal(size=(60, 16))[rng.integers(0, 60, 800)] + rng.normal(scale=0.2, size=(800, 16))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(unit)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r.n_links for r in link_vectors(table, shard_rows=80).collect()}
+    wanted = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    assert all(got[i] <= wanted[i] for i in range(800)) and sum(got.values()) >= 0.97 * wanted.sum()
+
+
 def test_words_ignore_case_and_punctuation():
     import pyarrow as pa
 

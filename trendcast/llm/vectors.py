@@ -1,7 +1,9 @@
 """Near-duplicate vectors by hierarchical navigable small-world graphs, one per shard.
 
 Vectors are compared only within a label.  Each label's vectors are dealt to shards; every shard builds a
-graph over its own and answers the queries of all vectors of the label.  A query walks down the layers,
+graph over its own and answers the queries of all vectors of the label.  Queries come in blocks of a few
+shards' size, each to a task of its own that builds the same graph again, so no task holds more than one
+shard and one block, however large the label is.  A query walks down the layers,
 searches the lowest one with a beam and then spreads over all neighbours within the radius.
 Before a shard answers, it holds a sample of its answers against exact ones and doubles the beam
 until enough links are found.  Links are exact cosines in double precision.
@@ -25,6 +27,8 @@ from trendcast.workspace import checkpoint_root
 
 COSINE = 0.93
 SHARD_ROWS = 4096
+#: Size of a block of queries, in shards.
+QUERY_SHARDS = 4
 NEIGHBOURS = 12
 BEAM = 32
 AUDITED = 64
@@ -138,7 +142,7 @@ class Graph:
 
 
 def _search_shard(table: pa.Table) -> pa.Table:
-    """Answer all queries of a shard; rows with ``own`` are its points."""
+    """Answer a block of queries of a shard; rows with ``own`` are its points, which block 0 answers for as well."""
     table = table.sort_by([("own", "descending"), ("node", "ascending")]).combine_chunks()
     flat = table["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
     vectors = flat.reshape(table.num_rows, -1)
@@ -156,7 +160,8 @@ def _search_shard(table: pa.Table) -> pa.Table:
         if len(joined) > 1:
             group[np.isin(group, joined)] = joined[0]
     np.fill_diagonal(linked, False)
-    rows = [(n, group[n], int(copies[:own][linked[n]].sum())) for n in range(own)]
+    answered = own if table["block"][0].as_py() == 0 else 0
+    rows = [(n, group[n], int(copies[:own][linked[n]].sum())) for n in range(answered)]
     for n in range(own, table.num_rows):
         found = graph.within(vectors[n], beam)
         links = int(copies[found].sum())
@@ -192,9 +197,12 @@ def link_vectors(embeddings: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFra
     shards = points.groupBy("label", "length").agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
     dealt = points.join(shards, ["label", "length"]).withColumn("home", F.pmod(F.xxhash64("node"), "shards"))
     queries = dealt.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1)))
+    blocks = F.ceil(F.col("shards") / QUERY_SHARDS)
+    own, block = F.col("home") == F.col("shard"), F.pmod(F.xxhash64("node", F.lit(1)), blocks)
+    every = F.when(own, F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(F.array(block))
     found = (
-        queries.select("label", "length", "shard", "node", "vector", "copies", (F.col("home") == F.col("shard")).alias("own"))
-        .groupBy("label", "length", "shard")
+        queries.select("label", "length", "shard", F.explode(every).alias("block"), "node", "vector", "copies", own.alias("own"))
+        .groupBy("label", "length", "shard", "block")
         .applyInArrow(_search_shard, FOUND)
         .checkpoint()
     )
