@@ -32,6 +32,19 @@ def test_wide_window_equals_brute_force(spark):
         assert got[(sym, day)] == pytest.approx(y[idx].mean())
 
 
+def test_partition_edges_change_nothing(spark):
+    rng = np.random.default_rng(12)
+    rows = [("S", D0 + dt.timedelta(days=i), *map(float, rng.normal(size=2)), int(rng.integers(0, 2))) for i in range(400)]
+    table = spark.createDataFrame(rows, "symbol string, date date, a double, b double, label int")
+    train, test = table.where("day(date) % 3 > 0"), table.where("day(date) % 3 = 0")
+
+    def search(size):
+        found = neighbours.approx_knn_direction(train, test, ["a", "b"], width=8, rotations=1, rows_per_partition=size)
+        return {r.date: r.p_up for r in found.collect()}
+
+    assert search(10) == search(1000)
+
+
 def test_daily_report_shape(spark):
     from trendcast.plans import daily
 

@@ -12,8 +12,8 @@ rotations are unioned to recover neighbours one ordering separates, then the
 ``k`` nearest candidates by true distance are kept.
 
 Work is O(n log n) with one range shuffle per rotation; every task handles a
-bounded slice of the sorted rows.  Rows near a partition edge see fewer
-candidates on one side, which is part of the approximation.
+bounded slice of the sorted rows, and the ``width`` training rows on either side
+of it, so that partition edges change nothing.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendcast.workspace import checkpoint_root
+
 BITS = 10  # quantisation bits per dimension
 
 
@@ -47,12 +49,28 @@ def _morton(features: Sequence[str], rotation: np.ndarray, shift: np.ndarray, sp
     return code
 
 
-def _neighbour_candidates(features: Sequence[str], k: int, width: int):
+def _edge_rows(width: int):
+    """The first and last ``width`` training rows of each partition."""
+
+    def run(batches):
+        frames = [frame[frame["_test"] == 0] for frame in batches]
+        if frames:
+            train = pd.concat(frames, ignore_index=True)
+            yield train if len(train) <= 2 * width else pd.concat([train.head(width), train.tail(width)])
+
+    return run
+
+
+def _neighbour_candidates(features: Sequence[str], k: int, width: int, edges: pd.DataFrame | None = None):
     def run(batches):
         frames = list(batches)
         if not frames:
             return
         part = pd.concat(frames, ignore_index=True)
+        if edges is not None and len(part):
+            own = part["_part"].iloc[0]
+            before, after = edges[edges["_part"] < own].tail(width), edges[edges["_part"] > own].head(width)
+            part = pd.concat([before, part, after], ignore_index=True)
         is_test = part["_test"].to_numpy() == 1
         train = part[~is_test]
         test = part[is_test]
@@ -123,7 +141,13 @@ def approx_knn_direction(
         ordered = keyed.repartitionByRange(partitions, "_code", "symbol", "date").sortWithinPartitions(
             "_code", "symbol", "date"
         )
-        found = ordered.mapInPandas(_neighbour_candidates(feats, k, width), schema)
+        edges = None
+        if partitions > 1:
+            checkpoint_root(both.sparkSession)
+            ordered = ordered.withColumn("_part", F.spark_partition_id()).checkpoint()
+            edges = ordered.mapInPandas(_edge_rows(width), ordered.schema).toPandas()
+            edges = edges.sort_values(["_part", "_code", "symbol", "date"], ignore_index=True)
+        found = ordered.mapInPandas(_neighbour_candidates(feats, k, width, edges), schema)
         candidates = found if candidates is None else candidates.unionByName(found)
     unique = candidates.dropDuplicates(["symbol", "date", "n_symbol", "n_date"])
     w = Window.partitionBy("symbol", "date").orderBy("distance", "n_date", "n_symbol")
