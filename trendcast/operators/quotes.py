@@ -52,14 +52,15 @@ def clean_symbol(c: Column | str = "symbol") -> Column:
 
 
 def clean_quote_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Typed daily price rows, one per data line: ``line_id, symbol, date, close, volume``.
+    """Typed daily price rows, one per data line: ``symbol, date, close, volume``.
 
     Header, short and bad-date lines are dropped; repeats are kept.  Unparseable
-    closes and volumes become 0.0.  ``keep`` names extra landing columns to carry.
+    closes and volumes become 0.0.  ``line_id`` leads if the lines have one, and
+    ``keep`` names extra landing columns to carry.
     """
     staged = with_fields(lines).where(is_data_line())
     return staged.select(
-        "line_id",
+        *[c for c in ("line_id",) if c in lines.columns],
         clean_symbol("symbol").alias("symbol"),
         F.col("_date").alias("date"),
         parse_price(F.get(F.col("_fields"), 1)).alias("close"),
