@@ -49,6 +49,7 @@ CASES = [
     (forecast_log.trend_report, forecast_log.TREND_REPORT_SQL, ["run_id", "symbol", "date"]),
     (forecast_log.signal_scorecard, forecast_log.SIGNAL_SCORECARD_SQL, ["run_id", "symbol", "date"]),
     (forecast_log.format_metrics, forecast_log.FORMAT_METRICS_SQL, ["run_id"]),
+    (forecast_log.signal_returns, forecast_log.SIGNAL_RETURNS_SQL, ["run_id", "date"]),
     (forecast_log.orphan_forecasts, forecast_log.ORPHAN_FORECASTS_SQL, ["forecast_id"]),
 ]
 

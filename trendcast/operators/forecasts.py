@@ -98,3 +98,32 @@ def orphan_forecasts(forecasts: DataFrame, runs: DataFrame, prices: DataFrame) -
     return checked.select("forecast_id", "run_id", "symbol", "date", reason.alias("reason")).where(
         F.col("reason").isNotNull()
     )
+
+
+def signal_returns(latest: DataFrame, prices: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """What following each run's calls earned day by day, against holding every scored symbol.
+
+    Per run and date over scored rows with a positive close and next close: the mean gain to the next close
+    of the symbols called up (0 if there are none) and of all, both compounded over the run's dates, and the
+    followed value relative to its peak so far (the start counts as 1).  No costs and no short positions.
+    """
+    days = price_series(prices)
+    gains = days.withColumn("gain", F.lead("close").over(by_symbol()) / F.when(F.col("close") > 0, F.col("close")) - 1)
+    called = F.col("p_up") >= F.lit(threshold)
+    daily = (
+        latest.where("p_up is not null")
+        .join(gains.where("gain > -1").select("symbol", "date", "gain"), ["symbol", "date"])
+        .groupBy("run_id", "date")
+        .agg(
+            F.count("*").alias("n"),
+            F.count_if(called).alias("n_long"),
+            F.coalesce(F.avg(F.when(called, F.col("gain"))), F.lit(0.0)).alias("strategy_ret"),
+            F.avg("gain").alias("market_ret"),
+        )
+    )
+    sofar = Window.partitionBy("run_id").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    values = daily.withColumns(
+        {f"{who}_value": F.product(F.col(f"{who}_ret") + 1).over(sofar) for who in ("strategy", "market")}
+    )
+    peak = F.greatest(F.lit(1.0), F.max("strategy_value").over(sofar))
+    return values.withColumn("value_to_peak", F.col("strategy_value") / peak)

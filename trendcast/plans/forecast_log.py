@@ -327,3 +327,31 @@ SELECT * FROM (
     LEFT JOIN days d ON f.symbol = d.symbol AND f.date = d.date)
 WHERE reason IS NOT NULL
 """
+
+
+def signal_returns(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per run and day, the return of following the calls at threshold 0.44, against holding every scored symbol."""
+    return forecasts.signal_returns(latest_forecasts(spark, table_dir), load_prices(spark, table_dir))
+
+
+SIGNAL_RETURNS_SQL = f"""
+WITH {SERIES_CTE},{LATEST_CTE},
+gains AS (
+    SELECT symbol, date, close, lead(close) OVER (PARTITION BY symbol ORDER BY date) AS next_close FROM series
+),
+daily AS (
+    SELECT run_id, date, count(*) AS n, count(*) FILTER (WHERE p_up >= 0.44) AS n_long,
+           coalesce(avg(next_close / close - 1) FILTER (WHERE p_up >= 0.44), 0) AS strategy_ret,
+           avg(next_close / close - 1) AS market_ret
+    FROM latest JOIN gains USING (symbol, date)
+    WHERE p_up IS NOT NULL AND close > 0 AND next_close > 0
+    GROUP BY run_id, date
+),
+valued AS (
+    SELECT *, product(1 + strategy_ret) OVER w AS strategy_value, product(1 + market_ret) OVER w AS market_value
+    FROM daily WINDOW w AS (PARTITION BY run_id ORDER BY date ROWS UNBOUNDED PRECEDING)
+)
+SELECT *, strategy_value / greatest(1, max(strategy_value) OVER (
+           PARTITION BY run_id ORDER BY date ROWS UNBOUNDED PRECEDING)) AS value_to_peak
+FROM valued
+"""
