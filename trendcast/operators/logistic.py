@@ -62,10 +62,12 @@ def _dot(values: Sequence[Column], weights: Column) -> Column:
 
 
 def fit_logistic_groups(
-    train: DataFrame, features: Sequence[str], by: Sequence[str], label: str = "label", c: float = 1.0
+    train: DataFrame, features: Sequence[str], by: Sequence[str], label: str = "label", c: float = 1.0, rescale: bool = True
 ) -> DataFrame:
     """One model per group of ``by``; groups that lack label 0 or label 1 get none.
 
+    Without ``rescale`` the features are taken as they are.
+
     The groups' statistics pass through the driver, so there should be few of them; their rows don't.  Every
     step reads ``train`` again, so persist the rows that it is made from.
     """
@@ -75,7 +77,8 @@ def fit_logistic_groups(
     spread = lambda f: F.when(F.stddev_pop(f) > 0, F.stddev_pop(f)).otherwise(1.0)
     found = train.groupBy(*by).agg(
         F.count("*").alias("n_train"), F.sum("y").alias("ups"),
-        wide("means", [F.avg(f) for f in features]), wide("deviations", [spread(f) for f in features]),
+        wide("means", [F.avg(f) if rescale else F.lit(0.0) for f in features]),
+        wide("deviations", [spread(f) if rescale else F.lit(1.0) for f in features]),
     ).where("ups > 0 and ups < n_train").collect()
     groups = {tuple(row[b] for b in by): row for row in found}
     fits = {key: _Newton(size, c) for key in groups}

@@ -9,9 +9,7 @@ no positional alignment is ever needed.
                            plus half the squared weight norm, C = 1, intercept
                            unpenalised): ``regParam = 1 / (C * n_train)`` without
                            MLlib's internal standardisation.
-* ``fit_random_forest`` -- bootstrap forests, square root of the feature count
-                           tried per split.
-* ``fit_boosted_trees`` -- gradient-boosted trees on log-loss.
+* ``fit_tree_model``    -- forests and boosted trees, grown by the executors.
 * ``knn_direction``     -- exact k nearest neighbours within each symbol, as a
                            co-grouped search: a symbol's rows are bounded by its
                            trading days, so the distance matrix of a symbol is
@@ -25,26 +23,26 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml import Model
-from pyspark.ml.classification import (
-    GBTClassifier,
-    LinearSVC,
-    LogisticRegression,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendcast.operators.trees import TreeEnsemble, TreeSettings, fit_trees, score_trees, take_samples
+
 VECTOR = "_features"
 SEED = 42
-# MLlib's deepest supported tree; "no depth limit" maps to it.
-MAX_TREE_DEPTH = 30
+#: Rows of a task in fits of many short steps, where starting tasks costs more than their work.
+ROWS_PER_TASK = 20_000
 
 
 def assemble(df: DataFrame, features: Sequence[str], out: str = VECTOR) -> DataFrame:
@@ -84,61 +82,28 @@ def fit_logistic(
     return lr.fit(assemble(train, features))
 
 
-def fit_random_forest(
-    train: DataFrame,
-    features: Sequence[str],
-    trees: int = 100,
-    depth: int | None = None,
-    min_rows_per_leaf: int = 1,
-    label: str = "label",
-    seed: int = SEED,
-    max_bins: int = 32,
-) -> Model:
-    """Random forest: bootstrap samples, sqrt(p) features per split, Gini impurity.
+@dataclass
+class TreeModel:
+    """A forest or boosted trees that score by named feature columns."""
 
-    ``depth=None`` means as deep as MLlib allows.
-    """
-    rf = RandomForestClassifier(
-        featuresCol=VECTOR,
-        labelCol=label,
-        numTrees=trees,
-        maxDepth=MAX_TREE_DEPTH if depth is None else depth,
-        minInstancesPerNode=min_rows_per_leaf,
-        featureSubsetStrategy="sqrt",
-        bootstrap=True,
-        subsamplingRate=1.0,
-        impurity="gini",
-        maxBins=max_bins,
-        maxMemoryInMB=1024,
-        # Deep trees: keep each row's node id on the executors instead of
-        # shipping the growing trees to every task at every level.
-        cacheNodeIds=depth is None or depth > 10,
-        checkpointInterval=10,
-        seed=seed,
-    )
-    return rf.fit(assemble(train, features))
+    features: tuple[str, ...]
+    ensemble: TreeEnsemble
 
+    def score(self, df: DataFrame, threshold: float | None = None) -> DataFrame:
+        """Add ``p_up`` and ``prediction``; without a ``threshold`` a tie is called 0."""
+        scored = score_trees(df, feature_array(self.features), self.ensemble)
+        up = F.col("p_up") > 0.5 if threshold is None else F.col("p_up") >= threshold
+        return scored.withColumn("prediction", F.when(up, 1).otherwise(0))
 
-def fit_boosted_trees(
-    train: DataFrame,
-    features: Sequence[str],
-    rounds: int = 100,
-    rate: float = 0.1,
-    depth: int = 3,
-    label: str = "label",
-    seed: int = SEED,
-) -> Model:
-    """Gradient-boosted trees on log-loss."""
-    gbt = GBTClassifier(
-        featuresCol=VECTOR,
-        labelCol=label,
-        maxIter=rounds,
-        stepSize=rate,
-        maxDepth=depth,
-        lossType="logistic",
-        seed=seed,
-    )
-    return gbt.fit(assemble(train, features))
+
+def feature_array(features: Sequence[str]) -> Column:
+    return F.array(*[F.col(f).cast("double") for f in features])
+
+
+def fit_tree_model(train: DataFrame, features: Sequence[str], settings: TreeSettings) -> TreeModel:
+    """Trees grown on the executors from a bounded sample of ``train`` (see ``operators.trees``)."""
+    samples = take_samples(train.withColumn("_all", F.lit(0)), feature_array(features), "_all")
+    return TreeModel(tuple(features), fit_trees(train.sparkSession, samples, {0: (0, settings)})[0])
 
 
 def score(model: Model, df: DataFrame, features: Sequence[str], threshold: float | None = None) -> DataFrame:
@@ -241,31 +206,16 @@ class KernelSvm:
 
 
 def fourier_features(features: Sequence[str], weights: np.ndarray, offsets: np.ndarray) -> Column:
-    """``sqrt(2 / D) * cos(W x + b)`` as one native array expression.
+    """``sqrt(2 / D) * cos(W x + b)`` as an array column: one matrix product per Arrow batch."""
+    size = weights.shape[1]
 
-    The ``D`` projection rows are an array literal and a single ``transform``
-    maps them over the row's features, which keeps the generated code small
-    whatever ``D`` is.
-    """
-    d = weights.shape[1]
-    scale = math.sqrt(2.0 / d)
-    projections = F.array(
-        *[
-            F.struct(
-                F.array(*[F.lit(float(weights[j, i])) for j in range(len(features))]).alias("w"),
-                F.lit(float(offsets[i])).alias("b"),
-            )
-            for i in range(d)
-        ]
-    )
-    x = F.array(*[F.col(f).cast("double") for f in features])
-
-    def component(p: Column) -> Column:
-        terms = F.zip_with(p["w"], x, lambda w, v: w * v)
-        dot = F.aggregate(terms, p["b"], lambda acc, t: acc + t)
-        return F.lit(scale) * F.cos(dot)
+    @F.arrow_udf("array<double>")
+    def embed(x: pa.Array) -> pa.Array:
+        rows = x.flatten().to_numpy(zero_copy_only=False).reshape(len(x), len(weights))
+        mapped = math.sqrt(2.0 / size) * np.cos(rows @ weights + offsets)
+        return pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * size, mapped.ravel())
 
-    return F.transform(projections, component)
+    return embed(feature_array(features))
 
 
 def _scale_gamma(train: DataFrame, features: Sequence[str]) -> float:
@@ -311,25 +261,28 @@ def fit_kernel_svm(
         F.col(label).cast("double").alias("_y"),
         fold.alias("_fold"),
         array_to_vector(embedded).alias(VECTOR),
-    ).persist()
+    ).coalesce(n // ROWS_PER_TASK + 1).persist()
 
     def svm(rows: int) -> LinearSVC:
         return LinearSVC(
             featuresCol=VECTOR, labelCol="_y", regParam=1.0 / (c * rows), standardization=False, maxIter=max_iter
         )
 
-    margins = None
-    for f in range(folds):
-        fit_rows = data.where(F.col("_fold") != f)
-        n_fit = fit_rows.count()
-        if n_fit == 0:
-            continue
-        model = svm(n_fit).fit(fit_rows)
-        held = model.transform(data.where(F.col("_fold") == f)).select(
-            "_y", array_to_vector(F.array(vector_to_array("rawPrediction")[1])).alias("_m")
-        )
-        margins = held if margins is None else margins.unionByName(held)
-    final = svm(n).fit(data)
+    def held_out(fold: int) -> DataFrame | None:
+        """Margins of one fold's rows by an SVM fitted on the others."""
+        rows = sizes.get(fold, 0)
+        if rows in (0, n):
+            return None
+        model = svm(n - rows).fit(data.where(F.col("_fold") != fold))
+        margin = array_to_vector(F.array(vector_to_array("rawPrediction")[1]))
+        return model.transform(data.where(F.col("_fold") == fold)).select("_y", margin.alias("_m"))
+
+    sizes = dict(data.groupBy("_fold").count().collect())
+    with ThreadPoolExecutor(folds + 1) as pool:
+        last = pool.submit(svm(n).fit, data)
+        parts = [part for part in pool.map(held_out, range(folds)) if part is not None]
+        final = last.result()
+    margins = reduce(DataFrame.unionByName, parts) if parts else None
     slope, intercept = 1.0, 0.0
     if margins is not None:
         platt = LogisticRegression(featuresCol="_m", labelCol="_y", regParam=0.0, maxIter=100).fit(margins)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendcast.operators import holdout, metrics, models, scaling
+from trendcast.operators.trees import TreeSettings
 from trendcast.plans.features import FLAGSHIP_COLUMNS, FLAGSHIP_FEATURES, labelled_rows, search_holdout_rows
 from trendcast.plans.prices import FLAGSHIP_START, load_prices, load_series
 from trendcast.operators import series as series_ops
@@ -73,9 +74,7 @@ FOREST_VOLUME = Experiment(
     features=("close", "volume", "sma_7", "sma_21", "volatility_7"),
     columns=("ret", "sma_7", "sma_21", "volatility_7", "next_close", "label"),
     model="forest",
-    # No depth limit; a node needs 5 rows to be split, which MLlib expresses as
-    # children of at least 2 rows (its nearest setting).
-    params={"trees": 100, "depth": None, "min_rows_per_leaf": 2},
+    params={"trees": 100, "depth": None, "min_rows_to_split": 5},
 )
 
 FOREST_MOMENTUM = Experiment(
@@ -92,7 +91,7 @@ BOOSTED_LAGS = Experiment(
     columns=("ret", "ret_lag_1", "ret_lag_2", "ret_lag_3", "sma_7", "sma_21", "rsi_14", "sma_ratio_21",
              "next_close", "label"),
     model="boosting",
-    params={"rounds": 100, "rate": 0.1, "depth": 3},
+    params={"trees": 100, "rate": 0.1, "depth": 3},
 )
 
 
@@ -138,26 +137,15 @@ def prepare(series_df: DataFrame, exp: Experiment) -> tuple[DataFrame, tuple[str
 def fit_model(train: DataFrame, features: Sequence[str], model: str, params: dict, n_train: int):
     if model == "logistic":
         return models.fit_logistic(train, features, c=params.get("c") or 1.0, n_train=n_train)
-    if model == "forest":
-        return models.fit_random_forest(
-            train,
-            features,
-            trees=params.get("trees") or 100,
-            depth=params.get("depth"),
-            min_rows_per_leaf=params.get("min_rows_per_leaf") or 1,
-        )
-    if model == "boosting":
-        return models.fit_boosted_trees(
-            train, features, rounds=params.get("rounds") or 100, rate=params.get("rate") or 0.1,
-            depth=params.get("depth") or 3,
-        )
+    if model in ("forest", "boosting"):
+        return models.fit_tree_model(train, features, TreeSettings(model, **params))
     if model == "svm":
         return models.fit_kernel_svm(train, features, c=params.get("c") or 1.0)
     raise ValueError(f"unknown model {model!r}")
 
 
 def score_model(fitted, test: DataFrame, features: Sequence[str], threshold: float | None) -> DataFrame:
-    if isinstance(fitted, models.KernelSvm):
+    if isinstance(fitted, (models.KernelSvm, models.TreeModel)):
         return fitted.score(test, threshold)
     return models.score(fitted, test, features, threshold)
 
