@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from trendcast.llm.byte_runs import byte_runs, slices
 from trendcast.llm.tables import read_table
 from trendcast.workspace import new_workspace
 
@@ -43,6 +44,7 @@ SEQUENCES = 512
 SLICE_BYTES = 4 << 20
 KNOWN_WORDS = 1_000_000
 
+NO_BLANKS = np.array([byte not in b" \t\n\r" for byte in range(256)])
 LISTING = pa.schema({"doc_id": pa.int64(), "n_tokens": pa.int64()})
 FILES = "part long, path string, n_tokens long"
 
@@ -75,7 +77,7 @@ class Encoder:
         if not self.by_word:
             ids = self._ids(texts.to_pylist())
             return np.concatenate([np.asarray(i, np.uint32) for i in ids]), np.array([len(i) for i in ids], np.int64)
-        words, owner = split_at_space(texts)
+        words, owner = byte_runs(texts, NO_BLANKS)
         words = words.dictionary_encode()
         places = self._places(words.dictionary.to_pylist())[words.indices.to_numpy()]
         first, count = self.ends[places], self.ends[places + 1] - self.ends[places]
@@ -95,30 +97,6 @@ class Encoder:
         return np.array([self.place[word] for word in words], np.int64)
 
 
-def split_at_space(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
-    """All runs of characters between ASCII blanks, and the text that each comes from."""
-    texts = pc.binary_join_element_wise(texts, pa.scalar("", pa.large_string()), pa.scalar("\n", pa.large_string()))
-    _, offsets, data = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
-    inside = ~np.isin(data, np.frombuffer(b" \t\n\r", np.uint8))
-    edges = np.flatnonzero(np.diff(inside, prepend=False))  # texts end with a blank, so every run does
-    starts, ends = edges[::2], edges[1::2]
-    cuts = np.append(0, np.cumsum(ends - starts))
-    words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(cuts), pa.py_buffer(data[inside].tobytes()))
-    return words, np.searchsorted(bounds[1:] - bounds[0], starts, "right")
-
-
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """The batch in parts of about ``SLICE_BYTES`` of ``column``; a longer text is a part of its own."""
-    size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-    part = np.cumsum(size) // SLICE_BYTES
-    firsts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(part)]
-    for first, last in zip(firsts, firsts[1:]):
-        if last > first:
-            yield batch.slice(first, last - first)
-
-
 class _SequenceWriter:
     """Fills sequences with ids as they come."""
 
@@ -164,7 +142,7 @@ def write_token_files(docs: DataFrame, folder: str, model: str, end_id: int = EN
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task keeps to the core it was given
         target = None
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 if target is None:
                     encoder = Encoder(sent.value)
                     store, root = pa.fs.FileSystem.from_uri(folder)
