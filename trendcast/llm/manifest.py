@@ -84,7 +84,8 @@ def _segment(children: Column, digit: Column) -> Column:
 def _descend(tops: DataFrame, store: str, highest: int, last: int) -> DataFrame:
     """(tree, place, digest, path) of all nodes ``last`` levels above the leaves.
 
-    ``tops`` has (tree, height, digest, path).  A path lists the segments from the node up to the root.
+    ``tops`` has (tree, height, digest, path).  A path lists the segments from the node up to the root.  Each level
+    is written to ``<store>/paths=<n>`` before the next, so that plans stay small however high a tree is.
     """
     spark = tops.sparkSession
     at = lambda level: tops.where(F.col("height") == level).select("tree", F.lit(0).cast("long").alias("place"), "digest", "path")
@@ -92,10 +93,11 @@ def _descend(tops: DataFrame, store: str, highest: int, last: int) -> DataFrame:
     for level in range(highest, last, -1):
         records = spark.read.parquet(f"{store}/level={level}").select("digest", "children").dropDuplicates(["digest"])
         chosen = nodes.join(records, "digest").select("tree", "place", "path", "children", F.posexplode("children").alias("digit", "digest"))
-        nodes = chosen.select(
+        chosen.select(
             "tree", (F.col("place") * RUN + F.col("digit")).alias("place"), "digest",
             F.concat(F.array(_segment(F.col("children"), F.col("digit"))), "path").alias("path"),
-        ).unionByName(at(level - 1))
+        ).unionByName(at(level - 1)).write.parquet(f"{store}/paths={level - 1}")
+        nodes = spark.read.parquet(f"{store}/paths={level - 1}")
     return nodes
 
 
@@ -146,7 +148,8 @@ def prove(
         [(0, top["height"], top["digest"], [])], "tree int, height int, digest string, path array<struct<before: string, after: string>>"
     )
     paths = _descend(start, f"{folder}/sources_above", top["height"], 0).select(F.col("place").alias("tree"), "path")
-    subroots = subroots.join(paths, "tree").withColumnRenamed("digest", "subroot")
+    subroots.join(paths, "tree").withColumnRenamed("digest", "subroot").write.parquet(f"{folder}/subroot_paths")
+    subroots = spark.read.parquet(f"{folder}/subroot_paths")
 
     # The last step down joins the rows to the runs they stand in; a source of one row has none.
     tops = subroots.select("tree", "height", F.col("subroot").alias("digest"), "path")
