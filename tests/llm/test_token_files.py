@@ -62,8 +62,8 @@ def test_files_give_back_every_document(spark, documents, tmp_path, monkeypatch,
     assert rows == wanted
     for path, total in files.select("path", "n_tokens").collect():
         table = open_sequences(path)
-        assert table["ids"].type == pa.list_(pa.uint32(), length)
-        assert sum(int(m.flatten().to_numpy().sum()) for m in table["mask"].chunks) == total
+        assert table["ids"].type == pa.list_(pa.uint16(), length)
+        assert sum(m.flatten().true_count for m in table["mask"].chunks) == total
         assert len(table) == -(-total // length)
 
 

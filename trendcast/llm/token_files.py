@@ -4,8 +4,8 @@ Documents are encoded in the order of their ids, an end token closes each, and t
 gaps through sequences of ``length`` ids; only a file's last sequence is padded.  Every file is an Arrow stream
 whose batches hold two fixed-size lists per sequence:
 
-* ``ids``: 32-bit token ids,
-* ``mask``: 1 for a token, 0 for padding.
+* ``ids``: token ids, 16 bits wide for tokenizers of up to 65,536 ids and 32 bits for larger ones,
+* ``mask``: true for a token, false for padding.
 
 A memory-mapped file gives any sequence and its mask without copying (``open_sequences``).  Beside it lies a
 second stream that lists the file's documents in order: ``doc_id`` and ``n_tokens``.
@@ -20,6 +20,8 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -60,6 +62,7 @@ class Encoder:
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
+        self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         apart = [i for word in self.PROBE.split() for i in self._ids([word])[0]]
         self.by_word = self._ids([self.PROBE])[0] == apart
         self._forget()
@@ -69,14 +72,14 @@ class Encoder:
 
     def _forget(self) -> None:
         self.place: dict[str, int] = {}
-        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.ids, self.ends = np.zeros(0, self.kind), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         if not self.by_word:
             ids = self._ids(texts.to_pylist())
-            return np.concatenate([np.asarray(i, np.uint32) for i in ids]), np.array([len(i) for i in ids], np.int64)
+            return np.fromiter(chain.from_iterable(ids), self.kind), np.array([len(i) for i in ids], np.int64)
         words, owner = byte_runs(texts, NO_BLANKS)
         words = words.dictionary_encode()
         places = self._places(words.dictionary.to_pylist())[words.indices.to_numpy()]
@@ -93,16 +96,22 @@ class Encoder:
             ids = self._ids(new)
             self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
             self.ends = np.append(self.ends, self.ends[-1] + np.cumsum([len(i) for i in ids]))
-            self.ids = np.concatenate([self.ids, *[np.asarray(i, np.uint32) for i in ids]])
+            self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(ids), self.kind))
         return np.array([self.place[word] for word in words], np.int64)
 
 
+@lru_cache(1)
+def encoder_of(model: str) -> Encoder:
+    """The worker's encoder: the tasks that it runs one after another share the words that they know."""
+    return Encoder(model)
+
+
 class _SequenceWriter:
     """Fills sequences with ids as they come."""
 
-    def __init__(self, sink, length: int):
+    def __init__(self, sink, length: int, kind: type):
         self.length, self.held, self.count, self.total = length, [], 0, 0
-        self.schema = pa.schema({"ids": pa.list_(pa.uint32(), length), "mask": pa.list_(pa.uint8(), length)})
+        self.schema = pa.schema({"ids": pa.list_(pa.from_numpy_dtype(kind), length), "mask": pa.list_(pa.bool_(), length)})
         self.stream = pa.ipc.new_stream(sink, self.schema)
 
     def add(self, ids: np.ndarray) -> None:
@@ -113,7 +122,7 @@ class _SequenceWriter:
             ids = np.concatenate(self.held)
             whole = len(ids) // full * full
             for first in range(0, whole, full):
-                self._write(ids[first : first + full], np.ones(full, np.uint8))
+                self._write(ids[first : first + full], np.ones(full, bool))
             self.held, self.count = [ids[whole:]], len(ids) - whole
 
     def _write(self, ids: np.ndarray, mask: np.ndarray) -> None:
@@ -123,7 +132,7 @@ class _SequenceWriter:
     def close(self) -> None:
         if self.count:
             room = (0, -self.count % self.length)
-            self._write(np.pad(np.concatenate(self.held), room), np.pad(np.ones(self.count, np.uint8), room))
+            self._write(np.pad(np.concatenate(self.held), room), np.pad(np.ones(self.count, bool), room))
         self.stream.close()
 
 
@@ -144,16 +153,16 @@ def write_token_files(docs: DataFrame, folder: str, model: str, end_id: int = EN
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
                 if target is None:
-                    encoder = Encoder(sent.value)
+                    encoder = encoder_of(sent.value)
                     store, root = pa.fs.FileSystem.from_uri(folder)
                     number = TaskContext.get().partitionId()
                     target = f"{root}/{number:06d}-{uuid.uuid4().hex}"
                     store.create_dir(root)
                     sink, listing = (store.open_output_stream(f"{target}.{kind}.arrow") for kind in ("ids", "documents"))
-                    sequences = _SequenceWriter(sink, length)
+                    sequences = _SequenceWriter(sink, length, encoder.kind)
                     index = pa.ipc.new_stream(listing, LISTING)
                 ids, counts = encoder.encode(part.column("text"))
-                sequences.add(np.insert(ids, np.cumsum(counts), np.uint32(end_id)))
+                sequences.add(np.insert(ids, np.cumsum(counts), end_id))
                 index.write_batch(pa.record_batch([part.column("doc_id"), pa.array(counts + 1)], schema=LISTING))
         if target is not None:
             sequences.close(), index.close(), sink.close(), listing.close()
@@ -199,7 +208,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
 
 def _ids_of(stream: pa.RecordBatchReader) -> list:
     """[what is left of the current batch's ids, the stream of the following ones]"""
-    later = (batch.column("ids").flatten().to_numpy()[batch.column("mask").flatten().to_numpy() == 1] for batch in stream)
+    later = (batch.column("ids").flatten().to_numpy()[batch.column("mask").flatten().to_numpy(zero_copy_only=False)] for batch in stream)
     return [np.zeros(0, np.uint32), later]
 
 
