@@ -28,18 +28,18 @@ from trendcast.workspace import new_workspace
 #: Documents of a language that must use a term.
 LEAST_DOCUMENTS = 3
 #: Bytes of the prefixes that are counted before whole terms.
-PREFIXES = (3, 6, 12)
+PREFIXES = (4, 8)
 #: Bits of the survivors' map, a multiple of Spark's 32,768 a row.
 BITS = 1 << 24
 #: Frequencies are parts of so many.
 PARTS = 1_000_000_000
 TOP_TERMS = 200
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 8 << 20
 #: Different terms that a task holds before it passes their counts on.
-HELD_TERMS = 400_000
+HELD_TERMS = 200_000
 #: Frequencies compared at a time, and sources compared with all others by one task.
-CELLS = 4_000_000
+CELLS = 500_000
 SOURCES = 100
 
 #: Letters A to Z and a to z, and every character beyond ASCII.
@@ -47,35 +47,45 @@ IN_TERM = np.array([b > 127 or chr(b).isalpha() for b in range(256)])
 COUNTS = "lang string, source string, term binary, documents long, n long"
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in order, and how often each occurs."""
+    keys = np.sort(keys)
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[first], np.diff(first, append=len(keys))
+
+
 def _count(part: pa.RecordBatch, length: int | None, survivors: np.ndarray | None, before: int) -> pa.Table:
-    """Documents and occurrences of each term, or prefix of ``length`` bytes, by language (and source)."""
-    terms, owner = byte_runs(part.column("text"), IN_TERM, lower=True)
+    """Documents and occurrences of each term by language and source, or of each prefix of ``length`` bytes by language."""
+    terms, doc = byte_runs(part.column("text"), IN_TERM, lower=True)
     terms = terms.cast(pa.large_binary()).dictionary_encode()
-    size = max(1, len(terms.dictionary))
-    found = pc.value_counts(pa.array(owner * size + terms.indices.to_numpy()))
-    doc, term = np.divmod(found.field("values").to_numpy(), size)
-    n, names = found.field("counts").to_numpy(), terms.dictionary
-    langs = part.column("lang").dictionary_encode()
-    lang = langs.indices.to_numpy()[doc]
+    term, names = terms.indices.to_numpy().astype(np.int64), terms.dictionary
+    langs, sources = part.column("lang").dictionary_encode(), part.column("source").dictionary_encode()
+    lang, source = (c.indices.to_numpy().astype(np.int64) for c in (langs, sources))
+    room = max(1, len(names)).bit_length()  # keys are bit fields, with the term or prefix last
     if survivors is not None:
-        pairs, at = np.unique(lang * size + term, return_inverse=True)
-        prefixes = pc.binary_slice(names, 0, before).to_pylist()
+        pairs, _ = _distinct(lang[doc] << room | term)
         heads = [zlib.crc32(b"\n", zlib.crc32(name.encode())) for name in langs.dictionary.to_pylist()]
-        bits = np.array([zlib.crc32(prefixes[p % size], heads[p // size]) for p in pairs], np.int64) % BITS
-        alive = (survivors[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)[at]
-        doc, term, n, lang = doc[alive], term[alive], n[alive], lang[alive]
+        prefixes, own = pc.binary_slice(names, 0, before).to_pylist(), pairs & (1 << room) - 1
+        bits = np.fromiter((zlib.crc32(prefixes[t], heads[g]) for t, g in zip(own.tolist(), (pairs >> room).tolist())), np.int64) % BITS
+        alive = np.zeros((len(heads), len(names)), bool)
+        alive[pairs >> room, own] = survivors[bits >> 3] >> (bits & 7).astype(np.uint8) & 1
+        alive = alive[lang[doc], term]
+        doc, term = doc[alive], term[alive]
     if length:
         short = pc.binary_slice(names, 0, length).dictionary_encode()
-        names = short.dictionary
-        once = np.unique(doc * size + short.indices.to_numpy()[term])
-        doc, term = np.divmod(once, size)
-        n, source = np.ones(len(doc), np.int64), pa.repeat("", len(doc))
+        names, term, group = short.dictionary, short.indices.to_numpy()[term].astype(np.int64), lang
     else:
-        source = part.column("source").take(pa.array(doc))
-    counted = pa.table({"lang": part.column("lang").take(pa.array(doc)).dictionary_encode(), "source": source.dictionary_encode(), "term": term, "n": n})
-    counted = counted.group_by(["lang", "source", "term"]).aggregate([("n", "count"), ("n", "sum")])
-    columns = [counted["lang"].cast(pa.string()), counted["source"].cast(pa.string()), names.take(counted["term"]).cast(pa.binary())]
-    return pa.table([*columns, counted["n_count"], counted["n_sum"]], names=["lang", "source", "term", "documents", "n"])
+        group = lang * len(sources.dictionary) + source
+    _, n = _distinct(group[doc] << room | term)
+    once, _ = _distinct(doc << room | term)
+    keys, documents = _distinct(group[once >> room] << room | once & (1 << room) - 1)
+    group, term = keys >> room, keys & (1 << room) - 1
+    lang, source = (group, None) if length else np.divmod(group, len(sources.dictionary))
+    columns = [
+        langs.dictionary.take(pa.array(lang)), pa.repeat("", len(keys)) if length else sources.dictionary.take(pa.array(source)),
+        names.take(pa.array(term)).cast(pa.binary()), pa.array(documents), pa.array(n),
+    ]
+    return pa.table(columns, names=["lang", "source", "term", "documents", "n"])
 
 
 def _merge(held: list[pa.Table]) -> pa.Table:
@@ -95,8 +105,12 @@ def count_terms(docs: DataFrame, length: int | None = None, survivors: bytes | N
         held, rows = [], 0
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
-                held.append(_count(part, length, bitmap, before))
-                rows += len(held[-1])
+                counted = _count(part, length, bitmap, before)
+                if length is None:  # few of a source's terms come again in the next slice
+                    yield from counted.to_batches(max_chunksize=50_000)
+                    continue
+                held.append(counted)
+                rows += len(counted)
                 if rows > 2 * HELD_TERMS:
                     held = [_merge(held)]
                     rows = len(held[0])
