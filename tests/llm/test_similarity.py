@@ -185,3 +185,15 @@ def test_words_ignore_case_and_punctuation():
     assert words_.first.tolist() == [0, 3, 3, 3, 6, 7]
     assert (words_.hashes[:3] == words_.hashes[3:6]).all() and words_.hashes[6] not in words_.hashes[:6]
     assert SequenceMatcher(None, words_.starts[:3].tolist(), [0, 4, 7]).ratio() == 1
+
+
+@pytest.mark.parametrize("head", ["İé İİ", "ΟΔΟΣ ΣΑΣ", "ẞ GROẞE ÄÖÜ", "K Å 👩‍👩‍👧 ﬃ"])
+def test_places_count_characters_of_the_original_text(spark, documents, head):
+    passage = f"İstanbul {words(100, 60)} ΟΔΟΣ"
+    docs = documents([(1, f"{head} {passage} {words(900, 9)}"), (2, f"{passage} {head}")])
+    benchmark = spark.createDataFrame([(5, passage)], "item_id long, text string")
+    places = {r.doc_id: (r.start, r.end) for r in find_passages(docs, benchmark).collect()}
+    wanted = {1: (len(head) + 1, len(head) + 1 + len(passage)), 2: (0, len(passage))}
+    assert places == wanted
+    (row,) = shared_passages(docs).collect()
+    assert {row.doc_id: (row.start, row.end), row.other_id: (row.other_start, row.other_end)} == wanted

@@ -31,7 +31,13 @@ def byte_runs(texts: pa.Array, inside: np.ndarray, lower: bool = False) -> tuple
     return runs, np.searchsorted(bounds[1:] - bounds[0], starts, "right")
 
 
-def slices(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordBatch]:
+def bounded(batches: Iterator[pa.RecordBatch], column: int | str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in parts of about ``size`` bytes of text, so that long texts don't add up in memory."""
+    for batch in batches:
+        yield from slices(batch, column, size) if batch.num_rows else [batch]
+
+
+def slices(batch: pa.RecordBatch, column: int | str, size: int) -> Iterator[pa.RecordBatch]:
     """The batch in parts of about ``size`` bytes of ``column``; a longer text is a part of its own."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     firsts = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes) // size)) + 1), len(sizes)]

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendcast.llm.tables import read_table
-from trendcast.llm.words import shingles, split_words
+from trendcast.llm.words import code_points, shingles, split_words
 
 WIDTH = 5
 SIMILARITY = 0.8
@@ -202,9 +202,7 @@ def _search(batch: pa.RecordBatch, index: Index) -> list[tuple]:
             found[doc, item] = similarity, words.starts[words.first[doc]], words.ends[words.first[doc + 1] - 1]
     rows = []
     for (doc, item), (similarity, start, end) in found.items():
-        text = batch.column(1)[doc].as_py().lower().encode()
-        start, end = len(text[:start].decode()), len(text[:end].decode())
-        rows.append((batch.column(0)[doc].as_py(), item, start, end, similarity))
+        rows.append((batch.column(0)[doc].as_py(), item, *code_points(batch.column(1)[doc], start, end), similarity))
     return rows
 
 

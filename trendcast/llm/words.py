@@ -75,6 +75,16 @@ def split_words(texts: pa.Array, stem: int = 0) -> Words:
     return Words(hashes, starts - bounds[owner], ends - bounds[owner], first)
 
 
+def code_points(text: pa.Scalar, *places: int) -> list[int]:
+    """Places of ``Words`` in a text as code points of the original.
+
+    Words are cut from the text in small letters.  There a character may take more or fewer bytes, but it is
+    still one character.
+    """
+    data = pc.utf8_lower(text).as_py().encode()
+    return [len(data[:place].decode()) for place in places]
+
+
 def shingles(words: np.ndarray, width: int) -> np.ndarray:
     """Hashes of runs of ``width`` words; a shorter text is one run, an empty one has none."""
     if not len(words):
