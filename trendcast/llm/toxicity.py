@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendcast.llm.byte_runs import bounded
 from trendcast.llm.tables import read_table
 from trendcast.llm.words import split_words
 
@@ -148,7 +149,7 @@ class Index:
 
 
 def _distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in bounded(batches, 0):
         words, rows = split_words(batch.column(0), STEM), []
         for toxic, low, high in zip(batch.column(1).to_pylist(), words.first[:-1], words.first[1:]):
             stems, counts = np.unique(words.hashes[low:high], return_counts=True)
@@ -195,13 +196,13 @@ def learn(docs: DataFrame, labels: DataFrame) -> Index:
     terms = Terms([(r.stem, r.level) for r in telling.collect()])
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches, 0):
             seen = np.bincount(np.concatenate([np.zeros(0, int), *terms.of(batch.column(0))]), minlength=terms.size)
             columns = np.r_[-1, np.arange(terms.size)], np.r_[batch.num_rows, seen]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["term", "docs"])
 
     def as_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches, 2):
             own = pa.array([x.tolist() for x in terms.of(batch.column(2))], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), own], ["doc_id", "toxic", "terms"])
 
@@ -224,7 +225,7 @@ def score(docs: DataFrame, index: Index) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches, 1):
             found = [shared.value.score(x) for x in shared.value.terms.of(batch.column(1))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], pa.list_(pa.int64()))],
@@ -241,7 +242,7 @@ def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     text = docs.columns.index("text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches, text):
             clean = [shared.value.score(x)[0] < 0.5 for x in shared.value.terms.of(batch.column(text))]
             yield batch.filter(pa.array(clean, pa.bool_()))
 
