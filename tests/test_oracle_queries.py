@@ -70,6 +70,7 @@ QUOTE_CASES = [
     (quotes.rejected_quote_lines, quotes.REJECTED_QUOTE_LINES_SQL, ["line_id"]),
     (quotes.merge_quote_exports, quotes.MERGE_QUOTE_EXPORTS_SQL, ["symbol", "date"]),
     (quotes.export_revisions, quotes.EXPORT_REVISIONS_SQL, ["symbol", "date"]),
+    (quotes.price_versions, quotes.PRICE_VERSIONS_SQL, ["symbol", "date", "valid_from"]),
     (quotes.volume_suffixes, quotes.VOLUME_SUFFIXES_SQL, ["suffix"]),
     (quotes.landing_file_profile, quotes.LANDING_FILE_PROFILE_SQL, ["file_path", "landed_at"]),
     (quotes.export_file_coverage, quotes.EXPORT_FILE_COVERAGE_SQL, ["file_path"]),

@@ -11,7 +11,9 @@ with map-side partial aggregation.  Files are never reassembled in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendcast.functions.parsing import (
@@ -201,3 +203,30 @@ def export_file_coverage(lines: DataFrame) -> DataFrame:
         "_c.n_dropped",
         "n_deliveries",
     )
+
+
+def price_versions(clean: DataFrame) -> DataFrame:
+    """Every close and volume that the merged table has held for a symbol and date, and from when to when.
+
+    ``clean`` is as for ``merge_clean_lines``.  ``valid_from`` is the landing that brought the values and
+    ``valid_to`` the one that replaced them, NULL while they hold.  Lines of one landing count together; a
+    landing that changes neither value starts no version.
+    """
+    landed = clean.groupBy("symbol", "date", "landed_at").agg(F.max(F.struct(*WINNER_ORDER, "close", "volume")).alias("line"))
+    # A window holds one row per landing of a trading day, however large the table is.
+    day = Window.partitionBy("symbol", "date").orderBy("landed_at")
+    held = F.max("line").over(day.rowsBetween(Window.unboundedPreceding, 0))
+    values = landed.select("symbol", "date", "landed_at", held.alias("held")).select(
+        "symbol", "date", "landed_at", F.struct("held.close", "held.volume").alias("values")
+    )
+    changed = values.withColumn("before", F.lag("values").over(day)).where(~F.col("values").eqNullSafe(F.col("before")))
+    return changed.select(
+        "symbol", "date", F.col("landed_at").alias("valid_from"), F.lead("landed_at").over(day).alias("valid_to"),
+        "values.close", "values.volume",
+    )
+
+
+def prices_at(versions: DataFrame, when: dt.datetime) -> DataFrame:
+    """The price table as it stood at ``when``: ``symbol, date, close, volume``."""
+    holds = (F.col("valid_from") <= F.lit(when)) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(when)))
+    return versions.where(holds).select("symbol", "date", "close", "volume")

@@ -218,3 +218,35 @@ LEFT JOIN clean c ON q.line_id = c.line_id
 GROUP BY q.file_path
 """
 
+
+def price_versions(spark: SparkSession, table_dir: str, output: str | None = None) -> DataFrame:
+    """All values that the merged price table has held and when, so that a backtest sees no later revision.
+
+    The table is written to ``output``, or to a fresh folder under the session's checkpoint root;
+    ``operators.quotes.prices_at`` gives the price table of any moment from it.
+    """
+    clean = quotes.clean_quote_lines(load_lines(spark, table_dir), keep=("exported_at", "landed_at"))
+    path = output or new_workspace(spark, "price_versions")
+    quotes.price_versions(clean).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+_HELD = "OVER (PARTITION BY symbol, date ORDER BY landed_at RANGE UNBOUNDED PRECEDING)"
+
+PRICE_VERSIONS_SQL = f"""
+WITH lines AS ({_clean_sql("symbol, date, landed_at, exported_at, line_id, close, volume")}),
+held AS (
+    SELECT DISTINCT symbol, date, landed_at,
+           arg_max(close, (exported_at, landed_at, line_id)) {_HELD} AS close,
+           arg_max(volume, (exported_at, landed_at, line_id)) {_HELD} AS volume
+    FROM lines
+),
+compared AS (
+    SELECT *, row_number() OVER w AS n, lag(close) OVER w AS close_before, lag(volume) OVER w AS volume_before
+    FROM held WINDOW w AS (PARTITION BY symbol, date ORDER BY landed_at)
+)
+SELECT symbol, date, landed_at AS valid_from,
+       lead(landed_at) OVER (PARTITION BY symbol, date ORDER BY landed_at) AS valid_to, close, volume
+FROM compared
+WHERE n = 1 OR close IS DISTINCT FROM close_before OR volume IS DISTINCT FROM volume_before
+"""
