@@ -1,12 +1,15 @@
 """Toxicity of documents from their nearest labelled examples.
 
-Documents are TF-IDF vectors over the word stems that tell toxic from other examples.  The second and
-third occurrence of a stem are terms of their own: cosines ignore length, and a word said three times
-would otherwise look like one said once.  An inverted index
-holds the examples in blocks and, for every word and block, the largest weight there.  A query's sum of
-these bounds every score in a block, so blocks are read from the most promising down until none can hold
-a nearer example: the neighbours are exact.  They vote with their cosine, and the vote is
-calibrated on the examples themselves, each scored without itself.
+Documents are TF-IDF vectors over all words of the examples; words that no example has say nothing about
+labels and are left out.  Document frequencies come from the whole corpus.  A word's weight also grows with
+how surely it marks toxic examples, so that a few telling words in a long text outweigh its topic, but every
+word counts.
+
+An inverted index holds the examples in blocks and, for every word and block, the largest weight there.  A
+query's sum of these bounds every cosine in a block, and only blocks that may hold one of the nearest examples are
+read: the neighbours are exact.  Words that many examples have are kept as full rows instead, and compared for
+many texts at once.  The neighbours vote with their cosine, and the vote is calibrated on the examples
+themselves, each scored without itself.
 """
 
 from __future__ import annotations
@@ -23,21 +26,23 @@ from trendcast.llm.tables import read_table
 from trendcast.llm.words import split_words
 
 #: Labelled rows that are learned from at most; the examples and their index go to every task.
-MAX_EXAMPLES = 20_000
-#: Terms that vectors are made of at most, and how sure (in standard errors) they must mark toxic examples.
-MAX_TERMS = 512
-LEAST_Z = 5.0
-#: Times that a term must be more common in toxic examples.  Large groups of copies among the clean ones make all
-#: other words a little rarer there, which alone must not make a word telling.
-LEAST_LIFT = 3.0
+MAX_EXAMPLES = 2_048
 #: Words count by their first so many bytes, which joins inflected and compound forms.
 STEM = 6
-#: Occurrences of a stem that are told apart.
+#: Occurrences of a word that are told apart, each a term of its own.
 LEVELS = 3
 NEIGHBOURS = 15
 BLOCK = 64
+#: Terms that one example in so many has, or more, are frequent.
+OFTEN = 32
+#: Cosines that differ by less are equal.
+ROUNDING = 1e-5
+#: Texts whose frequent terms are compared with all examples at once.
+BATCH = 256
 #: Weight of the share of toxic examples in each vote.
 PRIOR = 0.5
+#: Examples that a word must be in, roughly, before its labels count for much.
+DOUBT = 1.0
 
 RESULT = "doc_id long, score double, evidence array<long>"
 
@@ -47,118 +52,163 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
-class Terms:
-    """The telling (stem, occurrence) pairs, looked up for whole columns of texts."""
-
-    def __init__(self, pairs: list[tuple[int, int]]):
-        self.size = len(pairs)
-        self.stems = np.unique(np.array([stem for stem, _ in pairs], np.int64).view(np.uint64))
-        self.place = np.full((len(self.stems), LEVELS), -1)
-        for n, (stem, level) in enumerate(pairs):
-            self.place[np.searchsorted(self.stems, np.array([stem]).view(np.uint64)[0]), level - 1] = n
-
-    def of(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """For each text, the positions of the terms it has."""
-        if not self.size:
-            yield from [np.zeros(0, int)] * len(texts)
-            return
-        words = split_words(texts, STEM)
-        at = np.searchsorted(self.stems[:-1], words.hashes)
-        hits = np.flatnonzero(self.stems[at] == words.hashes)
-        doc = np.searchsorted(words.first, hits, "right") - 1
-        both, counts = np.unique(doc * len(self.stems) + at[hits], return_counts=True)
-        doc, stem = np.divmod(both, len(self.stems))
-        places = np.where(np.arange(LEVELS) < counts[:, None], self.place[stem], -1)
-        ends = np.searchsorted(doc, np.arange(len(texts) + 1))
-        for low, high in zip(ends[:-1], ends[1:]):
-            own = places[low:high].ravel()
-            yield own[own >= 0]
+def spans(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All numbers from each start up to its end, one span after the other."""
+    sizes = ends - starts
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
+def count_terms(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Terms (places in the sorted ``vocabulary``) and their counts for all texts, and where each text's begin."""
+    words = split_words(texts, STEM)
+    if not len(vocabulary):
+        return np.zeros(0, int), np.zeros(len(texts) + 1, int)
+    at = np.searchsorted(vocabulary[:-1], words.hashes)
+    hits = np.flatnonzero(vocabulary[at] == words.hashes)
+    text = np.searchsorted(words.first, hits, "right") - 1
+    both, counts = np.unique(text * len(vocabulary) + at[hits], return_counts=True)
+    counts = np.minimum(counts, LEVELS)
+    text, stems = np.divmod(np.repeat(both, counts), len(vocabulary))
+    terms = stems * LEVELS + spans(np.zeros(len(counts), int), counts)
+    return terms, np.searchsorted(text, np.arange(len(texts) + 1))
 
 
 class Index:
     """Labelled examples as blocks of an inverted index, with the calibration of their votes."""
 
-    def __init__(self, terms: Terms, idf: np.ndarray, rows: list[tuple[int, int, list[int]]]):
-        """``rows``: (id, toxic, positions of its terms)."""
-        self.terms, self.idf = terms, idf
-        vectors = [(*self.vector(np.array(where, int)), int(toxic), doc) for doc, toxic, where in rows]
-        bare = [toxic for where, _, toxic, _ in vectors if not len(where)]
-        share = sum(v[2] for v in vectors) / len(vectors) if vectors else 0.0
-        self.bare = (sum(bare) + share) / (len(bare) + 1)
+    def __init__(self, vocabulary: np.ndarray, idf: np.ndarray, ids: np.ndarray, toxic: np.ndarray, terms: list):
+        """``terms`` holds an array for each example; ``toxic`` is the share of its labels."""
+        self.vocabulary, self.idf = vocabulary, idf
+        self.share = float(toxic.mean()) if len(toxic) else 0.0
+        lengths = np.array([len(t) for t in terms], int)
+        flat = np.concatenate([np.zeros(0, int), *terms])
+        self.having = np.bincount(flat, minlength=len(idf)).astype(float)
+        self.marked = np.bincount(flat, np.repeat(toxic, lengths), minlength=len(idf))
+        vectors = [self.vector(t) for t in terms]
         # Examples with the same main word lie together, which makes the bounds of blocks tight.
-        vectors = sorted((v for v in vectors if len(v[0])), key=lambda v: (v[0][v[1].argmax()], v[1].max(), v[3]))
-        self.toxic = np.array([v[2] for v in vectors], float)
-        self.ids = np.array([v[3] for v in vectors], np.int64)
-        self.share = share
-        blocks = -(-len(vectors) // BLOCK)
-        self.bound = np.zeros((len(idf), blocks))
-        for n, (where, weights, _, _) in enumerate(vectors):
-            self.bound[where, n // BLOCK] = np.maximum(self.bound[where, n // BLOCK], weights)
-        # A posting holds a term's weights in all examples of a block; the first one is empty.
-        held = self.bound > 0
-        self.slot = np.where(held, np.cumsum(held).reshape(held.shape), 0).astype(np.int32)
-        self.postings = np.zeros((np.count_nonzero(held) + 1, BLOCK))
-        for n, (where, weights, _, _) in enumerate(vectors):
-            self.postings[self.slot[where, n // BLOCK], n % BLOCK] = weights
-        self._calibrate(vectors)
-
-    def vector(self, where: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        weights = self.idf[where]
-        return where, weights / (np.sqrt((weights**2).sum()) or 1.0)
-
-    def nearest(self, where: np.ndarray, weights: np.ndarray, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and cosines of the nearest examples, best first.
-
-        Of equally near ones those in the block with the higher bound count, then those at the lower position:
-        a block that can only tie is not read, so that many copies of an example cost no more than one.
+        main = [(t[w.argmax()], w.max()) if len(t) else (-1, 0.0) for t, w in zip(terms, vectors)]
+        order = sorted(range(len(terms)), key=lambda n: (*main[n], ids[n]))
+        self.ids, self.toxic = ids[order], toxic[order]
+        term = np.concatenate([np.zeros(0, int), *(terms[n] for n in order)])
+        example = np.repeat(np.arange(len(order)), lengths[order])
+        weight = np.concatenate([np.zeros(0), *(vectors[n] for n in order)])
+        # Frequent terms have a weight for every example, the others runs of examples, one for each block.
+        often = np.flatnonzero(self.having * OFTEN > len(order))
+        self.row = np.full(len(idf), -1)
+        self.row[often] = np.arange(len(often))
+        self.rows = np.zeros((len(often), max(1, -(-len(order) // BLOCK)) * BLOCK), np.float32)
+        dense = self.row[term] >= 0
+        self.rows[self.row[term[dense]], example[dense]] = weight[dense]
+        term, example, weight = term[~dense], example[~dense], weight[~dense]
+        by_term = np.argsort(term, kind="stable")
+        term, self.example, self.weight = term[by_term], example[by_term], weight[by_term]
+        starts = np.flatnonzero(np.diff(term * len(order) + self.example // BLOCK, prepend=-1))
+        self.run = np.append(starts, len(term))
+        self.block = self.example[starts] // BLOCK
+        self.peak = np.maximum.reduceat(self.weight, starts) if len(starts) else np.zeros(0)
+        self.entry = np.searchsorted(term[starts], np.arange(len(idf) + 1))
+        self._calibrate([terms[n] for n in order])
+
+    def vector(self, terms: np.ndarray, own: float | None = None) -> np.ndarray:
+        """Weights of a text's terms, of length 1; ``own`` is the label of an example that is left out."""
+        having, marked = self.having[terms], self.marked[terms]
+        if own is not None:
+            having, marked = having - 1, marked - own
+        weights = self.idf[terms] * self.telling(having, marked)
+        return weights / (np.sqrt((weights**2).sum()) or 1.0)
+
+    def telling(self, having: np.ndarray, marked: np.ndarray) -> np.ndarray:
+        """1 for words that say nothing, more the surer they mark toxic examples."""
+        spread = np.sqrt(having * self.share * (1 - self.share) + DOUBT)
+        return 1 + np.maximum(0, (marked - having * self.share) / spread) ** 2
+
+    def nearest(self, texts: list[np.ndarray], labels: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text's terms, positions and cosines of the nearest examples, best first; of equally near ones, the first.
+
+        With ``labels``, the texts are the examples themselves, in order, and each is searched without itself.
         """
-        bounds = weights @ self.bound[where]
-        best = np.zeros(0, int), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best[0]) == NEIGHBOURS and bounds[block] <= best[1][-1] + 1e-9:
-                break
-            scores = weights @ self.postings[self.slot[where, block]]
-            own = np.flatnonzero(scores)
-            at, cosines = np.r_[best[0], block * BLOCK + own], np.r_[best[1], scores[own]]
-            at, cosines = at[at != without], cosines[at != without]
-            order = np.lexsort((at, -cosines.round(12)))[:NEIGHBOURS]
-            best = at[order], cosines[order]
-        return best
-
-    def vote(self, where: np.ndarray, weights: np.ndarray, without: int = -1) -> tuple[float, np.ndarray]:
-        at, cosines = self.nearest(where, weights, without)
-        return (cosines @ self.toxic[at] + PRIOR * self.share) / (cosines.sum() + PRIOR), at
-
-    def _calibrate(self, vectors: list[tuple]) -> None:
-        """Fit a rising step function from votes to the share of toxic examples, pooling falling steps."""
-        votes = sorted((self.vote(where, weights, n)[0], toxic) for n, (where, weights, toxic, _) in enumerate(vectors))
-        steps: list[list[float]] = []
-        for vote, toxic in votes:
-            steps.append([toxic, 1, vote])
-            while len(steps) > 1 and steps[-2][0] / steps[-2][1] >= steps[-1][0] / steps[-1][1]:
-                toxic, count, at = steps.pop()
-                both = steps[-1][1] + count
-                steps[-1] = [steps[-1][0] + toxic, both, (steps[-1][2] * steps[-1][1] + at * count) / both]
-        self.steps = np.array([(at, (toxic + self.share) / (count + 1)) for toxic, count, at in steps] or [(0.0, self.share)])
-
-    def score(self, where: np.ndarray) -> tuple[float, list[int]]:
-        if not len(where) or not len(self.ids):
-            return self.bare, []
-        vote, at = self.vote(*self.vector(where))
-        return float(np.interp(vote, *self.steps.T)), self.ids[at[:3]].tolist()
-
-
-def _distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in bounded(batches, 0):
-        words, rows = split_words(batch.column(0), STEM), []
-        for toxic, low, high in zip(batch.column(1).to_pylist(), words.first[:-1], words.first[1:]):
+        for start in range(0, len(texts), BATCH):
+            part = texts[start : start + BATCH]
+            vectors = [self.vector(t, None if labels is None else labels[start + n]) for n, t in enumerate(part)]
+            frequent = np.zeros((len(part), len(self.rows) + 1), np.float32)  # the last column takes all other terms
+            for n, (terms, weights) in enumerate(zip(part, vectors)):
+                frequent[n, self.row[terms]] = weights
+            scores = frequent[:, :-1] @ self.rows
+            for n, (terms, weights) in enumerate(zip(part, vectors)):
+                if labels is not None:
+                    scores[n, start + n] = -np.inf
+                yield self._finish(terms, weights, scores[n])
+
+    def _finish(self, terms: np.ndarray, weights: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest examples, from their ``scores`` for frequent terms alone."""
+        often = self.row[terms] >= 0
+        least = np.partition(scores, -NEIGHBOURS)[-NEIGHBOURS] - ROUNDING
+        first, last = self.entry[terms[~often]], self.entry[terms[~often] + 1]
+        entries, weights = spans(first, last), np.repeat(weights[~often], last - first)
+        blocks = self.block[entries]
+        bounds = scores.reshape(-1, BLOCK).max(axis=1) + np.bincount(blocks, weights * self.peak[entries], len(scores) // BLOCK)
+        chosen = (bounds >= least)[blocks]
+        runs, weights = entries[chosen], weights[chosen]
+        postings = spans(self.run[runs], self.run[runs + 1])
+        weights = np.repeat(weights, self.run[runs + 1] - self.run[runs])
+        scores = scores + np.bincount(self.example[postings], weights * self.weight[postings], len(scores))
+        least = max(np.partition(scores, -NEIGHBOURS)[-NEIGHBOURS] - ROUNDING, ROUNDING)
+        at = np.flatnonzero(scores >= least)
+        at = at[np.lexsort((at, -(scores[at] / ROUNDING).round()))][:NEIGHBOURS]
+        return at, scores[at]
+
+    def vote(self, at: np.ndarray, cosines: np.ndarray) -> float:
+        """Log-odds of the votes of examples, each weighted by its cosine."""
+        share = min(max(self.share, 1e-3), 1 - 1e-3)
+        toxic = (cosines @ self.toxic[at] + PRIOR * share) / (cosines.sum() + PRIOR)
+        return float(np.log(toxic / (1 - toxic)))
+
+    def _calibrate(self, examples: list[np.ndarray]) -> None:
+        """Fit a logistic curve from votes to labels by Newton's method, with a weak pull to the votes as they are."""
+        votes = [self.vote(*found) for found in self.nearest(examples, self.toxic)]
+        x = np.column_stack([np.ones(len(votes)), votes])
+        self.curve = start = np.array([0.0, 1.0])
+        for _ in range(50):
+            p = 1 / (1 + np.exp(-x @ self.curve))
+            slope = x.T @ (p - self.toxic) + (self.curve - start)
+            step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.eye(2), slope)
+            self.curve = self.curve - step * min(1.0, 1 / (np.abs(step).max() or 1.0))
+        self.curve[1] = max(self.curve[1], 1e-3)
+
+    def score(self, texts: pa.Array) -> Iterator[tuple[float, list[int]]]:
+        """How likely each text is toxic, and the ids of its nearest examples."""
+        terms, first = count_terms(texts, self.vocabulary)
+        for at, cosines in self.nearest([terms[a:b] for a, b in zip(first, first[1:])]):
+            yield float(1 / (1 + np.exp(-self.curve @ (1, self.vote(at, cosines))))), self.ids[at[:3]].tolist()
+
+
+def _stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, toxic, text) to (doc_id, toxic, stems): sorted hashes, each as often as its occurrences are told apart."""
+    for batch in bounded(batches, 2):
+        words, rows = split_words(batch.column(2), STEM), []
+        for low, high in zip(words.first[:-1], words.first[1:]):
             stems, counts = np.unique(words.hashes[low:high], return_counts=True)
-            for level in range(1, LEVELS + 1):
-                own = stems[counts >= level].view(np.int64)
-                rows.append((own, np.full(len(own), level), np.full(len(own), toxic)))
-        columns = [np.concatenate(c) for c in zip(*rows)] or [[]] * 3
-        arrays = [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32()))]
-        yield pa.RecordBatch.from_arrays(arrays, ["stem", "level", "toxic"])
+            rows.append(np.repeat(stems, np.minimum(counts, LEVELS)).tobytes())
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(rows, pa.binary())], ["doc_id", "toxic", "stems"])
+
+
+def document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> tuple[int, np.ndarray]:
+    """Number of ``docs``, and for each term the number of those that have it."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, rows = np.zeros(len(shared.value) * LEVELS, np.int64), 0
+        for batch in bounded(batches, 0):
+            seen += np.bincount(count_terms(batch.column(0), shared.value)[0], minlength=len(seen))
+            rows += batch.num_rows
+        had = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(np.r_[-1, had]), pa.array(np.r_[rows, seen[had]])], ["term", "docs"])
+
+    found = docs.select("text").mapInArrow(count, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs")).toArrow()
+    shared.destroy()
+    seen = np.zeros(len(vocabulary) * LEVELS + 1, np.int64)  # the last place, -1, is for the documents
+    seen[found["term"].to_numpy()] = found["docs"].to_numpy()
+    return int(seen[-1]), seen[:-1]
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> Index:
@@ -166,67 +216,39 @@ def learn(docs: DataFrame, labels: DataFrame) -> Index:
 
     ``docs`` needs doc_id and text, ``labels`` doc_id and toxic (0 or 1, null: no label).  An id labelled
     more than once is toxic if one label says so.  Beyond ``MAX_EXAMPLES`` labelled ids, those with the
-    smallest hashes are taken.  Word frequencies come from all of ``docs``.
+    smallest hashes are taken.  Equal texts are one example, with the mean of their labels.  Document
+    frequencies come from all of ``docs``.
     """
     sample = (
         labels.where("toxic is not null and doc_id is not null")
         .where(~held_out(F.col("doc_id")))
         .groupBy("doc_id")
-        .agg(F.max("toxic").cast("int").alias("toxic"))
+        .agg(F.max("toxic").cast("double").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(MAX_EXAMPLES)
     )
-    examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id"]).persist()
-    sizes = dict(examples.groupBy("toxic").count().collect())
-    toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
-    share = F.col("docs") / max(1, toxic + clean)
-    error = F.sqrt(share * (1 - share) * (1 / max(1, toxic) + 1 / max(1, clean)))
-    telling = (
-        examples.select("text", "toxic")
-        .mapInArrow(_distinct_terms, "stem long, level int, toxic int")
-        .groupBy("stem", "level")
-        .agg(F.count("*").alias("docs"), F.sum("toxic").alias("toxic"))
-        .withColumn("in_toxic", F.col("toxic") / max(1, toxic))
-        .withColumn("in_clean", (F.col("docs") - F.col("toxic")) / max(1, clean))
-        .withColumn("z", F.try_divide(F.col("in_toxic") - F.col("in_clean"), error))
-        .where((F.col("z") >= LEAST_Z) & (F.col("in_toxic") >= LEAST_LIFT * F.col("in_clean")))
-        .orderBy(F.col("z").desc(), "stem", "level")
-        .limit(MAX_TERMS)
-    )
-    terms = Terms([(r.stem, r.level) for r in telling.collect()])
-
-    def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, 0):
-            seen = np.bincount(np.concatenate([np.zeros(0, int), *terms.of(batch.column(0))]), minlength=terms.size)
-            columns = np.r_[-1, np.arange(terms.size)], np.r_[batch.num_rows, seen]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["term", "docs"])
-
-    def as_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, 2):
-            own = pa.array([x.tolist() for x in terms.of(batch.column(2))], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), own], ["doc_id", "toxic", "terms"])
-
-    seen = dict(docs.select("text").mapInArrow(frequencies, "term long, docs long").groupBy("term").agg(F.sum("docs")).collect())
-    idf = np.log((1 + seen.get(-1, 0)) / (1 + np.array([seen.get(t, 0) for t in range(terms.size)]))) + 1
-    rows = examples.select(F.col("doc_id").cast("long"), "toxic", "text").mapInArrow(
-        as_terms, "doc_id long, toxic int, terms array<long>"
-    )
-    index = Index(terms, idf, [tuple(r) for r in rows.collect()])
-    examples.unpersist()
-    return index
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(sample), "doc_id")
+    examples = texts.groupBy("text").agg(F.min("doc_id").cast("long").alias("doc_id"), F.avg("toxic").alias("toxic"))
+    found = examples.select("doc_id", "toxic", "text").mapInArrow(_stems, "doc_id long, toxic double, stems binary").toArrow()
+    found = found.sort_by("doc_id")
+    stems = [np.frombuffer(x, np.uint64) for x in found["stems"].to_pylist()]
+    vocabulary = np.unique(np.concatenate([np.zeros(0, np.uint64), *stems]))
+    terms = [np.searchsorted(vocabulary, x) * LEVELS + np.arange(len(x)) - np.searchsorted(x, x) for x in stems]
+    total, seen = document_frequencies(docs, vocabulary)
+    return Index(vocabulary, np.log((1 + total) / (1 + seen)), found["doc_id"].to_numpy(), found["toxic"].to_numpy(), terms)
 
 
 def score(docs: DataFrame, index: Index) -> DataFrame:
     """(doc_id, score, evidence) for every row of ``docs``: how likely it is toxic, and its nearest examples.
 
-    Only the text is looked at.  Null and empty texts, and texts with none of the telling terms, get the
-    share of toxic examples among those without such terms.
+    Only the text is looked at.  Null and empty texts, and texts without a word of the examples, are as likely toxic
+    as the examples are on the whole.  Repeated rows are scored each; other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, 1):
-            found = [shared.value.score(x) for x in shared.value.terms.of(batch.column(1))]
+            found = list(shared.value.score(batch.column(1)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], pa.list_(pa.int64()))],
                 ["doc_id", "score", "evidence"],
@@ -237,14 +259,12 @@ def score(docs: DataFrame, index: Index) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the rows whose text scores 0.5 or more.  Columns are unchanged."""
-    index = learn(docs, labels)
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+    shared = docs.sparkSession.sparkContext.broadcast(learn(docs, labels))
     text = docs.columns.index("text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, text):
-            clean = [shared.value.score(x)[0] < 0.5 for x in shared.value.terms.of(batch.column(text))]
-            yield batch.filter(pa.array(clean, pa.bool_()))
+            yield batch.filter(pa.array([s < 0.5 for s, _ in shared.value.score(batch.column(text))], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
 
