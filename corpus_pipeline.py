@@ -36,8 +36,8 @@ def keep_unseen(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Take each document as often as the mix of sources asks for."""
-    copies = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    return mix(docs).where("copies > 0").withColumn("copy", copies).select(*docs.columns)
+    mixed = mix(docs.select("doc_id", "text", "source", F.struct("*").alias("document"))).where("copies > 0")
+    return mixed.select("document", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("document.*")
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:

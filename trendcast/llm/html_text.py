@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import md5
 from html import unescape
 
 import pyarrow as pa
@@ -46,6 +47,13 @@ AROUND_WORDS = set(
     " navigation newsletter notice notices pager pagination popup promo promotion recommended related replies reply"
     " respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Those that are also subjects of articles.  Many sites make the ids of headings and sections from a heading's words.
+SUBJECTS = set(
+    "advertising banner consent cookies disclaimer discussion form menu navigation notice notices promotion related reply search"
+    " share sharing social".split()
+)
+#: Paths longer than this go on from a digest, so that deep nesting takes no more than its share of memory.
+MAX_PATH = 500
 BEST = {"article": 3.0, "main": 2.0}
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 #: Elements that hold running text; what stands elsewhere may be a menu or a notice.
@@ -53,7 +61,7 @@ RUNNING = HEADINGS | set("p li dt dd blockquote pre figcaption".split())
 
 
 class Element:
-    __slots__ = ("around", "box", "holds_title", "parent", "path", "score", "tag", "texts")
+    __slots__ = ("around", "box", "doubtful", "holds_title", "parent", "path", "score", "tag", "texts")
 
     def __init__(self, tag: str, attributes: str, parent: Element | None):
         self.tag, self.parent, self.score, self.holds_title = tag, parent, 0.0, False
@@ -63,8 +71,16 @@ class Element:
         self.box = self if tag in CONTAINERS else parent.box
         if self.box is self:
             name = ".".join([tag, *sorted(filter(None, re.sub(r"\d+", "", found.get("class", "")).split()))])
-            self.path = f"{parent.box.path}>{name}" if parent else name
-        words = set(re.findall("[a-z]+", " ".join(found.values()))) if found else ()
+            outer = parent.box.path if parent else ""
+            if len(outer) > MAX_PATH:
+                outer = md5(outer.encode("utf-8", "replace")).hexdigest()
+            self.path = f"{outer}>{name}" if parent else name
+        named = found.pop("id", "")
+        words = set(re.findall("[a-z]+", " ".join(found.values()))) if found else set()
+        own = set(re.findall("[a-z]+", named)) if named and tag not in RUNNING else set()
+        #: Whether only the id speaks against the element, by words that an article's section may be about.
+        self.doubtful = AROUND_WORDS.isdisjoint(words) and AROUND_WORDS & own <= SUBJECTS
+        words |= own
         # 2: never the article's; 1: not the article's unless it holds the title.
         self.around = 2 if tag in AROUND or attributes and HIDDEN.search(attributes) else int(not AROUND_WORDS.isdisjoint(words))
         if tag == "header" or "header" in words:
@@ -112,13 +128,34 @@ def parse(html: str) -> list[Element]:
             here = element
             if tag in ("h1", "main"):
                 for outer in element.ancestors():
+                    if outer.holds_title:
+                        break
                     outer.holds_title = True
 
 
 def _left_out(element: Element) -> bool:
+    if element.around == 1 and element.doubtful:
+        element.around, element.doubtful = int(not _is_prose(element)), False
     return element.around == 2 or element.around == 1 and not element.holds_title
 
 
+def _is_prose(element: Element) -> bool:
+    """Whether most of the text in ``element`` stands in paragraphs, outside links and forms."""
+    prose = other = 0
+    open_ = [(element, False)]
+    while open_:
+        here, running = open_.pop()
+        for item in here.texts:
+            if isinstance(item, str):
+                length = len(item.strip())
+                prose, other = prose + length * running, other + length * (not running)
+            elif item.tag == "form":
+                return False
+            elif item.tag not in HEADINGS:
+                open_.append((item, item.tag != "a" and (running or item.tag in RUNNING)))
+    return prose > other
+
+
 def score_containers(elements: list[Element]) -> dict[str, Element]:
     """The best container of each path.  Text counts in full for the nearest container, half for the next ..."""
     outside = set()
@@ -130,7 +167,7 @@ def score_containers(elements: list[Element]) -> dict[str, Element]:
         if element.tag == "a" or not length:
             continue
         share, box = 1.0, element.box
-        while box:
+        while box and share > 1e-12:
             box.score += share * length * BEST.get(box.tag, 1.0)
             share, box = share / 2, box.parent and box.parent.box
     best: dict[str, Element] = {}

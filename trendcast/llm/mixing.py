@@ -131,7 +131,7 @@ def mix(
     checkpoint_root(docs.sparkSession)
     identity = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text"))
     added = ["size", "source_size", "target", "copies"]
-    kept = [c for c in docs.columns if c not in added]
+    kept = [c for c in docs.columns if c.lower() not in added]
     sized = docs.select("source", word_count(F.col("text")).alias("size"), identity.alias("_id")).checkpoint()
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     ratio = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
@@ -149,12 +149,13 @@ def mix(
     for _ in range(PASSES):
         plan = _next_cut(ranked, plan).checkpoint()
     plan = plan.withColumnRenamed("source", "_source")
-    judged = docs.select(*kept, word_count(F.col("text")).alias("size"), identity.alias("_id")).join(
+    # The caller's columns travel as one, so that none is mistaken for a working column.
+    judged = docs.select(F.struct(*kept).alias("row"), "source", word_count(F.col("text")).alias("size"), identity.alias("_id")).join(
         F.broadcast(plan) if few else plan, F.col("source").eqNullSafe(F.col("_source"))
     )
     sampled = (F.col("size") > 0) & _taken_before(F.col("cuts"))
     return judged.withColumn("rank", _rank(F.col("ratio"), F.col("_id"))).select(
-        *kept, "size", "source_size", "target", (F.floor("ratio") + sampled.cast("int")).cast("int").alias("copies")
+        "row.*", "size", "source_size", "target", (F.floor("ratio") + sampled.cast("int")).cast("int").alias("copies")
     )
 
 

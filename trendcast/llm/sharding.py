@@ -50,13 +50,13 @@ def place(
     """
     owners = lookup_table([f"shard-{i}" for i in range(shards)], table_size)
     slots = docs.sparkSession.range(table_size).select(
-        F.col("id").alias("_slot"),
+        F.col("id").alias("slot"),
         F.element_at(F.from_json(F.lit(str(owners)), "array<int>"), F.col("id").cast("int") + 1).alias("shard"),
     )
     hashed = F.when(docs[key].isNull(), F.xxhash64(*docs.columns)).otherwise(F.xxhash64(docs[key]))
-    kept = [c for c in docs.columns if c != "shard"]
-    slotted = docs.select(*kept, F.pmod(hashed, F.lit(table_size)).alias("_slot"))
-    return slotted.join(F.broadcast(slots), "_slot").select(*kept, "shard")
+    kept = [c for c in docs.columns if c.lower() != "shard"]
+    slotted = docs.select(F.struct(*kept).alias("row"), F.pmod(hashed, F.lit(table_size)).alias("slot"))
+    return slotted.join(F.broadcast(slots), "slot").select("row.*", "shard")
 
 
 def document_shards(spark: SparkSession, table_dir: str) -> DataFrame:
