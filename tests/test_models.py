@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from trendcast.operators import models
+from trendcast.operators import hinge, models
 from trendcast.plans import features, forecasting, search
 from trendcast.plans.prices import load_series
 
@@ -86,6 +86,24 @@ def test_kernel_svm_learns_a_ring(spark):
     assert scored.where("p_up between 0 and 1 and prediction = label").count() > 0.9 * scored.count() > 0
 
 
+def test_svm_keeps_only_inputs_and_leaves_parts_out(spark):
+    rng = np.random.default_rng(5)
+    x, part = rng.normal(size=(600, 2)), np.arange(600) % 3
+    y = (x[:, 0] + rng.normal(size=600) > 0).astype(int)
+    rows = [(float(a), float(b), int(label), int(p)) for (a, b), label, p in zip(x, y, part)]
+    table = spark.createDataFrame(rows, "a double, b double, label int, part int")
+    sums = hinge.FourierSums(rng.normal(size=(2, 20)), rng.uniform(0, 6, 20))
+    pack = lambda rows: hinge.pack_rows(rows, ["a", "b"], F.col("label"), F.col("part"))
+    blocks = pack(table).persist()
+    assert sum(len(r[0]) for r in blocks.collect()) == 600 * 4 * 4  # two inputs, label and part, not 20 features
+    whole, without = (hinge.fit_hinge(blocks, sums, [left_out], 1.0)[0] for left_out in (hinge.NONE, 2))
+    np.testing.assert_allclose(without, hinge.fit_hinge(pack(table.where("part != 2")), sums, [hinge.NONE], 1.0)[0], atol=1e-3)
+    features = math.sqrt(2 / 20) * np.cos(x @ sums.weights + sums.offsets)
+    loss = lambda w: np.maximum(0, 1 - (2 * y - 1) * (features @ w[:-1] + w[-1])).sum() + w[:-1] @ w[:-1] / 2
+    assert all(loss(whole) < loss(whole + step) for step in rng.normal(size=(200, 21)))
+    blocks.unpersist()
+
+
 def test_random_features_are_the_stated_function(spark):
     weights, offsets = np.array([[0.5, -1.0, 2.0], [1.5, 0.0, 1.0]]), np.array([0.1, 0.2, 0.3])
     table = spark.createDataFrame([(1.0, 2.0), (-3.0, 0.5)], "a double, b double")
