@@ -4,6 +4,7 @@ from difflib import SequenceMatcher
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.conftest import words
 from trendcast.llm import near_duplicates, passages, vectors
@@ -60,6 +61,19 @@ def test_pairs_in_a_group_of_texts_from_one_template_are_found(documents, monkey
     assert got == {i: i // 2 * 2 for i in range(300)}
 
 
+@pytest.mark.parametrize("block", [1, 1024])
+def test_remaining_pairs_do_not_depend_on_the_size_of_groups(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    words = [f"w{i}" for i in range(200)]
+    texts = {b"a": words, b"b": [*words[:-1], "end"], b"x": [f"x{i}" for i in range(200)], b"y": [f"y{i}" for i in range(200)]}
+    table = spark.createDataFrame([(bytearray(n), " ".join(t)) for n, t in texts.items()], "node binary, text string")
+    keys = spark.createDataFrame([(bytearray(n), k) for n, k in ((b"a", 1), (b"x", 1), (b"b", 2), (b"y", 2))], "node binary, key long")
+    classes = table.select("node", F.col("node").alias("component"))
+    near_duplicates.checkpoint_root(spark)
+    found = near_duplicates.remaining_pairs(keys, classes, table).collect()
+    assert [(bytes(r.a), bytes(r.b)) for r in found] == [(b"a", b"b")]
+
+
 def test_near_duplicates_of_an_empty_table(documents):
     assert drop_near_duplicates(documents([])).count() == 0
 
