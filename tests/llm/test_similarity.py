@@ -3,6 +3,7 @@
 from difflib import SequenceMatcher
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,6 +115,19 @@ def test_passages_at_the_least_similarity_are_found(documents):
     assert {r.doc_id for r in shared_passages(documents(rows)).collect()} == set(range(1, 300, 2))
 
 
+def test_windows_of_a_text_take_little_more_room_than_the_text():
+    text = words(1000, 2000)
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text": [text]})
+    assert 0 < sum(stored.nbytes for stored in passages._windows(iter([batch]))) < 2 * len(text)
+
+
+def test_an_id_with_several_texts_shares_the_passages_of_one(documents):
+    passage = words(100, 60)
+    docs = documents([(1, f"{words(1000, 300)} {passage}"), (1, f"{passage} {words(3000, 9)}"), (2, f"{words(4000, 80)} {passage}")])
+    (row,) = shared_passages(docs).collect()
+    assert (row.doc_id, row.other_id, row.words, row.similarity) == (2, 1, 60, 1.0)
+
+
 def test_large_groups_of_windows_are_compared_in_full(spark, monkeypatch):
     monkeypatch.setattr(passages, "BLOCK", 8)
     rng, rows = np.random.default_rng(5), []
