@@ -75,6 +75,19 @@ def test_remaining_pairs_do_not_depend_on_the_size_of_groups(spark, monkeypatch,
     assert [(bytes(r.a), bytes(r.b)) for r in found] == [(b"a", b"b")]
 
 
+def test_groups_with_few_links_are_compared_in_full_after_one_round(documents, monkeypatch):
+    rounds = []
+
+    def one_link(pairs, texts):
+        rounds.append(pairs.count())
+        assert len(rounds) <= 2
+        return pairs.limit(1).checkpoint()
+
+    monkeypatch.setattr(near_duplicates, "_similar_pairs", one_link)
+    near_duplicates.similar_texts(documents([(i, f"{words(0, 175)} {words(1000 * i + 10_000, 53)}") for i in range(30)]))
+    assert len(rounds) == 2 and rounds[0] > 10
+
+
 def test_near_duplicates_of_an_empty_table(documents):
     assert drop_near_duplicates(documents([])).count() == 0
 

@@ -19,15 +19,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
     links, before = links.checkpoint(), None
     while before != (before := _fingerprint(links)):
-        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = _each(links, ("a", "b"), ("b", "a"))
         larger = _with_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        smaller = _with_smallest(larger.distinct())
-        moved = smaller.select(F.col("b").alias("a"), F.col("least").alias("b")).union(smaller.select("a", "least"))
+        moved = _each(_with_smallest(larger), ("b", "least"), ("a", "least"))
         links = moved.where("a > b").distinct().checkpoint()
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return roots.union(links.select("a", "b"))
 
 
+def _each(links: DataFrame, *ends: tuple[str, str]) -> DataFrame:
+    """For every row a link between each two of the given columns."""
+    return links.select(F.inline(F.array(*(F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in ends))))
+
+
 def _with_smallest(links: DataFrame) -> DataFrame:
     """Every link with the smallest node among a and its neighbours."""
     least = links.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
