@@ -141,6 +141,14 @@ def test_an_id_with_several_texts_shares_the_passages_of_one(documents):
     assert (row.doc_id, row.other_id, row.words, row.similarity) == (2, 1, 60, 1.0)
 
 
+def test_surroundings_of_windows_are_not_stored(spark, documents, monkeypatch, tmp_path):
+    monkeypatch.setattr(passages, "new_workspace", lambda *_: str(tmp_path))
+    docs = documents([(i, f"{words(1000 * i, 80)} {words(100_000, 60)}") for i in (1, 2)])
+    assert shared_passages(docs).count() == 1
+    stored = {column for folder in tmp_path.iterdir() for column in spark.read.parquet(str(folder)).columns}
+    assert "windows" in stored and "near" not in stored
+
+
 def test_large_groups_of_windows_are_compared_in_full(spark, monkeypatch):
     monkeypatch.setattr(passages, "BLOCK", 8)
     rng, rows = np.random.default_rng(5), []
