@@ -88,6 +88,42 @@ def test_groups_with_few_links_are_compared_in_full_after_one_round(documents, m
     assert len(rounds) == 2 and rounds[0] > 10
 
 
+def test_texts_linked_in_the_last_round_are_not_compared_again(documents, monkeypatch):
+    sizes, similar = [], near_duplicates._similar_pairs
+    monkeypatch.setattr(near_duplicates, "_similar_pairs", lambda pairs, texts: sizes.append(pairs.count()) or similar(pairs, texts))
+    monkeypatch.setattr(near_duplicates, "LINKED", 1.0)
+    base = words(0, 200).split()
+    near_duplicates.similar_texts(documents([(i, " ".join([*base[: 5 * i], "changed", *base[5 * i + 1 :]])) for i in range(30)]))
+    assert sizes[0] >= 29 and sizes[1:] == [0]
+
+
+def test_texts_that_close_ones_join_are_not_compared_in_all_pairs(documents, monkeypatch):
+    sizes, similar = [], near_duplicates._similar_pairs
+
+    def counted(pairs, texts):
+        sizes.append(pairs.count())
+        return similar(pairs, texts) if len(sizes) > 1 else pairs.limit(0).checkpoint()
+
+    monkeypatch.setattr(near_duplicates, "_similar_pairs", counted)
+    monkeypatch.setattr(near_duplicates, "CLOSEST", 2)
+    base = words(0, 200).split()
+    rows = [(i, " ".join([*base[: 3 * i], "changed", *base[3 * i + 1 :]])) for i in range(60)]
+    classes = near_duplicates.similar_texts(documents(rows))
+    assert classes.select("component").distinct().count() == 1 and sum(sizes[1:]) < 60 * 59 / 4
+
+
+@pytest.mark.parametrize("long", [0, 1])
+def test_pairs_of_long_texts_are_compared_a_few_at_a_time(monkeypatch, long):
+    sizes, split = [], near_duplicates.split_words
+    monkeypatch.setattr(near_duplicates, "split_words", lambda texts: sizes.append(texts.nbytes) or split(texts))
+    texts = [["a few words"] * 40, ["a few words"] * 40]
+    texts[long] = [words(0, 100_000)] * 40
+    ids = pa.array([b"id"] * 40)
+    found = near_duplicates._verify(iter([pa.RecordBatch.from_arrays([ids, ids, *map(pa.array, texts)], ["a", "b", "text", "other"])]))
+    assert sum(batch.num_rows for batch in found) == 0
+    assert max(sizes) < 6 << 20 < sum(sizes)
+
+
 def test_near_duplicates_of_an_empty_table(documents):
     assert drop_near_duplicates(documents([])).count() == 0
 
