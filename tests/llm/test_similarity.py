@@ -185,6 +185,14 @@ def test_surroundings_of_windows_are_not_stored(spark, documents, monkeypatch, t
     assert "windows" in stored and "near" not in stored
 
 
+def test_only_windows_that_documents_share_are_stored(spark, documents, monkeypatch, tmp_path):
+    monkeypatch.setattr(passages, "new_workspace", lambda *_: str(tmp_path))
+    docs = documents([*((i, f"{words(1000 * i, 80)} {words(100_000, 60)}") for i in (1, 2)), (3, words(5000, 2000))])
+    assert shared_passages(docs).count() == 1
+    for folder in tmp_path.iterdir():
+        assert {r.doc_id for r in spark.read.parquet(str(folder)).collect()} == {1, 2}
+
+
 def test_large_groups_of_windows_are_compared_in_full(spark, monkeypatch):
     monkeypatch.setattr(passages, "BLOCK", 8)
     rng, rows = np.random.default_rng(5), []
